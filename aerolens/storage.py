@@ -3,11 +3,13 @@
 Stored outputs live under a shared folder that every executor can reach.  The
 folder is the session's ``spark.checkpoint.dir`` (or the checkpoint directory
 already set on the SparkContext); a cluster names it, and local runs and tests
-set one themselves before calling the jobs.
+set one themselves before calling the jobs.  A local-mode session without
+one gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,10 @@ def shared_dir(spark: SparkSession) -> str:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         found = sc.getConf().get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        # In local mode the one machine is the whole cluster, so a folder of
+        # its own is shared by every executor thread.
+        found = tempfile.mkdtemp(prefix="aerolens-")
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
