@@ -81,8 +81,12 @@ def default_run_time(staged: DataFrame) -> Column:
     return staged.select(F.max("staged_at")).scalar()
 
 
-def reviewers(valid: DataFrame, run_time: Column) -> DataFrame:
-    """Reviewer table: repaired header, space-trimmed fields, run time."""
+def reviewers(valid: DataFrame, run_time: Column,
+              carry: Sequence[str] = ()) -> DataFrame:
+    """Reviewer table: repaired header, space-trimmed fields, run time.
+
+    ``carry`` names extra input columns to pass through after the others.
+    """
     header = F.replace(F.col("header"), F.lit(MOJIBAKE_APOSTROPHE), F.lit("'"))
     header = F.replace(header, F.lit(";"), F.lit(","))
     return valid.select(
@@ -94,6 +98,7 @@ def reviewers(valid: DataFrame, run_time: Column) -> DataFrame:
         trim_spaces("published_text").alias("published_text"),
         F.col("rating").cast("int").alias("rating"),
         run_time.alias("processed_at"),
+        *carry,
     )
 
 
