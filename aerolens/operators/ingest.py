@@ -156,15 +156,18 @@ def message_records(messages: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def dedupe_reviews(records: DataFrame, page_times: DataFrame) -> DataFrame:
+def dedupe_reviews(records: DataFrame, page_times: DataFrame | None = None,
+                   ) -> DataFrame:
     """One row per distinct review across re-fetched pages.
 
     Records with equal header, name, publication text and comment (NULLs
     equal) are one review.  The kept row comes from the page fetched last;
     among equal fetch times, the smallest ``review_id``.  ``n_copies`` counts
-    the group.  ``page_times`` maps ``page_id`` to ``fetched_at``.
+    the group.  ``page_times`` maps ``page_id`` to ``fetched_at``; without
+    it, ``records`` must carry ``fetched_at``.
     """
-    keyed = records.join(page_times.select("page_id", "fetched_at"), "page_id")
+    keyed = records if page_times is None else \
+        records.join(page_times.select("page_id", "fetched_at"), "page_id")
     best = F.max(F.struct(
         F.col("fetched_at"), (-F.col("review_id")).alias("neg_id"),
         "review_id", "country", "rating", "verify"))

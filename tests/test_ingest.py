@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Row
 
@@ -98,8 +100,8 @@ def test_normalize_messages_matches_sql(spark, folder):
 
 def test_crawl_reruns_replace_output(spark):
     d = data_dir("odd")
-    first = sorted(ij.crawl_pages_to_reviews(spark, d).collect())
-    second = sorted(ij.crawl_pages_to_reviews(spark, d).collect())
+    first = Counter(ij.crawl_pages_to_reviews(spark, d).collect())
+    second = Counter(ij.crawl_pages_to_reviews(spark, d).collect())
     assert first == second and len(first) > 0
 
 
