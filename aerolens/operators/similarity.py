@@ -12,9 +12,12 @@ every returned similarity is exact.
 With ``rows = 5`` and ``bands = 20`` a pair of similarity 0.8 becomes a
 candidate with probability 1 - (1 - 0.8**5)**20 > 0.999.
 
-All hashing runs in the JVM (``xxhash64`` inside higher-order functions).
-Candidate pairs are found with a join on (band, bucket) and verified with a
-join on the text keys; no group is collected into one task.
+Shingles come from exploding each comment's word list once; hashing and the
+MinHash minima are ordinary generated-code expressions and aggregates on data
+already partitioned by review.  The per-review signatures are stored once in
+the checkpoint folder and reused by the later joins.  Candidate pairs are
+found with a join on (band, bucket) and verified with a join on the text
+keys; no group is collected into one task.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerolens.storage import cut_lineage
+
 SHINGLE_WORDS = 5
 
 
@@ -31,22 +36,40 @@ def words(comment: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
-def shingles(comment: Column, size: int = SHINGLE_WORDS) -> Column:
-    """Distinct ``size``-word shingles of a comment, as ``array<string>``."""
-    ws = words(comment)
-    n = F.size(ws)
-    windows = F.transform(
-        F.sequence(F.lit(1), n - size + 1),
-        lambda i: F.array_join(F.slice(ws, i, size), " "))
-    return F.array_distinct(
-        F.when(n < size, F.array(F.array_join(ws, " "))).otherwise(windows))
-
+def shingle_rows(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+    """One row per (review_id, shingle) position of each comment.
 
-def minhash_signature(shingle_set: Column, n_hashes: int) -> Column:
-    """``n_hashes`` minimum hash values of a shingle set."""
-    return F.array(*[
-        F.array_min(F.transform(shingle_set, lambda s, i=i: F.xxhash64(F.lit(i), s)))
-        for i in range(n_hashes)])
+    The word list is computed once per comment and exploded with its
+    positions; each position up to ``len - size`` starts a shingle.  A
+    comment of fewer than ``size`` words (even none) gives one shingle of all
+    its words.
+    """
+    ws = docs.select("review_id", words(F.col("comment")).alias("ws"))
+    rows = ws.select("review_id", "ws", F.posexplode_outer("ws").alias("pos", "w"))
+    n = F.size("ws")
+    short = n < size
+    keep = (short & F.coalesce(F.col("pos") == 0, F.lit(True))) | \
+           (~short & (F.col("pos") <= n - size))
+    shingle = F.when(short, F.array_join("ws", " ")).otherwise(
+        F.array_join(F.slice("ws", F.col("pos") + 1, size), " "))
+    return rows.where(keep).select("review_id", shingle.alias("shingle"))
+
+
+def signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
+    """Per review: its shingle set and ``n_hashes`` MinHash values.
+
+    Each shingle is hashed once; the ``i``-th MinHash is the minimum of
+    ``xxhash64(i, h)`` over the shingle hashes ``h``.  The per-review
+    aggregation runs on data already partitioned by ``review_id``.
+    """
+    hashed = shingles.select("review_id", "shingle",
+                             F.xxhash64("shingle").alias("h"))
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}")
+            for i in range(n_hashes)]
+    agg = hashed.groupBy("review_id").agg(
+        F.array_sort(F.collect_set("shingle")).alias("sh"), *mins)
+    return agg.select("review_id", "sh",
+                      F.array(*[F.col(f"m{i}") for i in range(n_hashes)]).alias("sig"))
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
@@ -69,14 +92,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
 
     ``docs`` holds one row per ``review_id`` with its ``comment``.
     """
-    with_sets = docs.select("review_id", shingles(F.col("comment")).alias("sh"))
-    keyed = with_sets.select(
-        "review_id", "sh",
-        F.sha2(F.array_join(F.array_sort("sh"), "\u0001"), 256).alias("text_key"))
+    signed_docs = signatures(shingle_rows(docs), bands * rows)
+    keyed = cut_lineage(signed_docs.select(
+        "review_id", "sh", "sig",
+        F.sha2(F.array_join("sh", "\u0001"), 256).alias("text_key")))
     members = keyed.select("text_key", "review_id")
-    texts = keyed.groupBy("text_key").agg(F.first("sh").alias("sh"))
-    signed = texts.select("text_key", "sh",
-                          minhash_signature(F.col("sh"), bands * rows).alias("sig"))
+    signed = keyed.groupBy("text_key").agg(F.first("sh").alias("sh"),
+                                           F.first("sig").alias("sig"))
+    texts = signed.select("text_key", "sh")
     buckets = signed.select("text_key",
                             F.explode(band_keys(F.col("sig"), bands, rows)).alias("k"))
     buckets = buckets.select("text_key", "k.band", "k.bucket")

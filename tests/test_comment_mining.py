@@ -57,8 +57,10 @@ def test_shingles_of_short_and_spaced_comments(spark):
     # made-up comments for the test
     df = spark.createDataFrame([(1, "Too  short here"), (2, "a b c d e f"), (3, "")],
                                "review_id long, comment string")
-    got = {r.review_id: sorted(r.s) for r in
-           df.select("review_id", sim.shingles(F.col("comment")).alias("s")).collect()}
+    got = {}
+    for r in sim.shingle_rows(df).collect():
+        got.setdefault(r.review_id, []).append(r.shingle)
+    got = {k: sorted(set(v)) for k, v in got.items()}
     assert got[1] == ["too short here"]
     assert got[2] == ["a b c d e", "b c d e f"]
     assert got[3] == [""]
