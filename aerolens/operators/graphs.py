@@ -3,9 +3,10 @@
 Cities are nodes and valid trips are links.  Trips are first reduced to one
 row per distinct city pair (with its trip count), so the iterative parts run
 on the route graph, not on the trips.  Each iteration is a join and an
-aggregation; every few iterations the state is checkpointed to the shared
-checkpoint folder, which keeps the plan short and lets a lost executor
-recompute from the last checkpoint instead of from the trips.
+aggregation; the state is checkpointed to the shared checkpoint folder
+every iteration (components) or every few (scores), which keeps plans short
+and lets a lost executor recompute from the last checkpoint instead of from
+the trips.
 """
 
 from __future__ import annotations
@@ -69,51 +70,53 @@ def connected_components(nodes: DataFrame, links: DataFrame,
 
 def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
                          damping: float = 0.85, tolerance: float = 1e-10,
-                         max_iterations: int = 400,
-                         steps_per_check: int = 5) -> DataFrame:
+                         max_iterations: int = 500,
+                         steps_per_checkpoint: int = 5) -> DataFrame:
     """Random-surfer (PageRank) score of each node over weighted links.
 
     ``s(c) = (1-d)/N + d * (sum_a s(a) w(a,c) / out(a) + sum_dangling s/N)``:
     a surfer follows a link in proportion to its weight, and from a node
-    with no outgoing links jumps to any node.  Scores sum to 1.  Power
-    iteration stops when a step changes the scores by less than
-    ``tolerance`` in total (the remaining error is then below
-    ``tolerance * d / (1 - d)``).  Each step is checkpointed, so its plan
-    holds one join and one aggregation whatever the step count.
+    with no outgoing links jumps to any node.  Scores sum to 1.
+
+    Because a dangling node's mass is spread like the random jump, the
+    scores are proportional to the solution of ``x = (1-d)/N + d * S^T x``
+    where ``S`` simply drops the dangling rows (Langville and Meyer, "Deeper
+    Inside PageRank").  Iterating that system needs no global sum per step,
+    so ``steps_per_checkpoint`` steps are chained in one plan (each a join
+    and an aggregation on the route graph) before the vector is
+    checkpointed and compared with the previous one.  A step is a join of
+    the link table with the score vector, co-partitioned on the city, and
+    one aggregation.  The result is ``x`` divided by its sum.
     """
     n_nodes = nodes.select(F.count(F.lit(1))).first()[0]
     if n_nodes == 0:
         return nodes.select("city", F.lit(0.0).alias("score"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Links stay hash-partitioned by source and scores by city, so joining
+    # them needs no shuffle; each step shuffles only its aggregation.
     probs = cut_lineage(
         weights.join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("out")).alias("p")))
-    has_out = out.select(F.col("src").alias("city"), F.lit(True).alias("has_out"))
-    scores = cut_lineage(
-        nodes.join(has_out, "city", "left")
-        .select("city", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                F.lit(1.0 / n_nodes).alias("score")))
+        .select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+        .repartition(parts, "src"))
+    cities = cut_lineage(nodes.select("city").repartition(parts, "city"))
+    jump = (1.0 - damping) / n_nodes
+    x = cut_lineage(cities.select("city", F.lit(1.0 / n_nodes).alias("x")))
+    base = cities.select("city", F.lit(jump).alias("part"))
     done = 0
     while done < max_iterations:
-        previous = scores
-        for _ in range(steps_per_check):
-            dangling = (scores.where(~F.col("has_out"))
-                        .select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar())
-            inflow = (probs.join(scores.select(F.col("city").alias("src"), "score"),
-                                 "src")
-                      .groupBy(F.col("dst").alias("city"))
-                      .agg(F.sum(F.col("score") * F.col("p")).alias("inflow")))
-            scores = cut_lineage(
-                scores.select("city", "has_out").join(inflow, "city", "left")
-                .select("city", "has_out",
-                        (F.lit((1 - damping) / n_nodes)
-                         + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0))
-                                             + dangling / F.lit(float(n_nodes))))
-                        .alias("score")))
-        done += steps_per_check
-        delta = (scores.join(previous.select("city", F.col("score").alias("old")),
-                             "city")
-                 .select(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
+        previous = x
+        for _ in range(steps_per_checkpoint):
+            flows = (probs.join(x.withColumnRenamed("city", "src"), "src")
+                     .select(F.col("dst").alias("city"),
+                             (F.lit(damping) * F.col("x") * F.col("p")).alias("part")))
+            x = (base.unionByName(flows).groupBy("city")
+                 .agg(F.sum("part").alias("x")))
+        x = cut_lineage(x)
+        done += steps_per_checkpoint
+        delta = (x.join(previous.select("city", F.col("x").alias("old")), "city")
+                 .select(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0])
         if delta is not None and delta < tolerance:
             break
-    return scores.select("city", "score")
+    total = x.select(F.sum("x")).scalar()
+    return x.select("city", (F.col("x") / total).alias("score"))

@@ -223,10 +223,18 @@ def extract_page_reviews(pages: DataFrame,
     Keeps Arrow batches to at most ``batch_rows`` pages (lowering the
     session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` if it is
     higher) so a Python worker never holds thousands of large pages at once.
+    Works on a batch or a streaming DataFrame.
     """
     spark = pages.sparkSession
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     current = int(spark.conf.get(key, "10000"))
     if current <= 0 or current > batch_rows:
         spark.conf.set(key, str(batch_rows))
-    return fetched_pages(pages).mapInPandas(_extract_batches, PAGE_REVIEW_SCHEMA)
+    fetched = fetched_pages(pages)
+    slots = spark.sparkContext.defaultParallelism
+    if not fetched.isStreaming and fetched.rdd.getNumPartitions() < slots:
+        # Parsing is CPU-bound Python work: a small input that arrives in
+        # fewer partitions than there are task slots is spread out first.
+        # Large inputs already span many partitions and are not shuffled.
+        fetched = fetched.repartition(slots, "page_id")
+    return fetched.mapInPandas(_extract_batches, PAGE_REVIEW_SCHEMA)

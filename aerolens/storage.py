@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,11 +51,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{output_dir(spark, name)}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder.
 
     Uses a reliable checkpoint, so the data survives the loss of executors,
-    and later stages do not recompute the plan behind it.
+    and later stages do not recompute the plan behind it.  The rows are
+    persisted while the checkpoint is written, so the plan runs once rather
+    than once to count and again to write.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()

@@ -10,7 +10,7 @@ from pyspark.sql import Row
 from aerolens.operators import ingest as ig
 from aerolens.plans import ingest as ij
 from aerolens.sources.html_pages import extract_page_reviews, parse_review_page
-from tests.conftest import assert_same_rows, data_dir, duck_for
+from tests.conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
 
 # A made-up listing page: two reviews, a rating outside any review, markup in
 # a script and in a comment, entities, a <br> in a body and a cell of another
@@ -100,8 +100,8 @@ def test_normalize_messages_matches_sql(spark, folder):
 
 def test_crawl_reruns_replace_output(spark):
     d = data_dir("odd")
-    first = Counter(ij.crawl_pages_to_reviews(spark, d).collect())
-    second = Counter(ij.crawl_pages_to_reviews(spark, d).collect())
+    first = Counter(rows_of_spark(ij.crawl_pages_to_reviews(spark, d)))
+    second = Counter(rows_of_spark(ij.crawl_pages_to_reviews(spark, d)))
     assert first == second and len(first) > 0
 
 
