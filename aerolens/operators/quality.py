@@ -45,14 +45,17 @@ def recrawl_report(staged: DataFrame) -> DataFrame:
     """Per airline: distinct ids, distinct review identities and repeats.
 
     The identity is airline, trimmed name, publication text, header and
-    comment, compared exactly.  Spark plans the distinct count with a single
-    shuffle on the identity, then a small aggregation per airline.
+    comment, compared exactly.  Copies of one id are identical, so rows are
+    first made distinct by ``review_id`` (a shuffle spread by id); the count
+    per identity then merges partial counts map-side, so an identity shared
+    by a large share of all ids never lands whole in one task.
     """
-    ident = staged.select("review_id", "airline",
-                          trim_spaces("name").alias("name"),
-                          "published_text", "header", "comment")
-    per_identity = (ident.groupBy(*IDENTITY_COLUMNS)
-                    .agg(F.count_distinct("review_id").alias("ids")))
+    ids = (staged.select("review_id", "airline",
+                         trim_spaces("name").alias("name"),
+                         "published_text", "header", "comment")
+           .dropDuplicates(["review_id"]))
+    per_identity = (ids.groupBy(*IDENTITY_COLUMNS)
+                    .agg(F.count(F.lit(1)).alias("ids")))
     return (per_identity.groupBy("airline")
             .agg(F.sum("ids").alias("n_reviews"),
                  F.count(F.lit(1)).alias("n_identities"))
