@@ -51,16 +51,19 @@ def valid_reviews(staged: DataFrame, columns: Sequence[str] | None = None,
     """Valid, distinct staged reviews with ``rating`` as int.
 
     Keeps rows whose rating text is NULL, empty or only ASCII digits, and one
-    row per ``review_id``.  Rows sharing a ``review_id`` are copies of one
-    load, so which copy survives does not matter.  Pass ``columns`` to carry
-    only what the caller needs; the Parquet scan then reads just those.
+    row per ``review_id``.  Rows sharing a ``review_id`` are whole copies of
+    one load, so a plain ``distinct`` over the carried columns keeps one per
+    id: it plans as a hash aggregation with no buffers, where de-duplicating
+    on the id alone would keep ``first`` of every string column and force a
+    sort of each partition.  Pass ``columns`` to carry only what the caller
+    needs; the Parquet scan then reads just those.
     """
     if columns is not None:
         wanted = list(dict.fromkeys(["review_id", "rating", *columns]))
         staged = staged.select(*wanted)
     return (staged
             .where(rating_is_valid("rating"))
-            .dropDuplicates(["review_id"])
+            .distinct()
             .withColumn("rating", rating_value("rating")))
 
 
@@ -68,7 +71,7 @@ def invalid_reviews(staged: DataFrame) -> DataFrame:
     """Distinct staged rows whose rating is not usable, with the reason."""
     return (staged
             .where(~rating_is_valid("rating"))
-            .dropDuplicates(["review_id"])
+            .distinct()
             .withColumn("reason", F.lit("rating is not an integer")))
 
 

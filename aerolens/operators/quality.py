@@ -18,15 +18,14 @@ from aerolens.operators.base_tables import date_parts
 def staging_quality(staged: DataFrame) -> DataFrame:
     """Per staging run: rows, replayed copies, bad ratings, no country, bad dates.
 
-    Copies of a review share its id and every value, so one aggregation per
-    ``review_id`` (keeping the copy count) feeds a small aggregation per run.
+    Copies of a review share its id and every value, so one count per
+    distinct row (keeping the copy count) feeds a small aggregation per run.
     """
-    per_review = (staged.groupBy("review_id")
-                  .agg(F.count(F.lit(1)).alias("copies"),
-                       F.first("staged_at").alias("staged_at"),
-                       F.first("rating").alias("rating"),
-                       F.first("country").alias("country"),
-                       F.first("published_text").alias("published_text")))
+    per_review = (staged.select("review_id", "staged_at", "rating", "country",
+                                "published_text")
+                  .groupBy("review_id", "staged_at", "rating", "country",
+                           "published_text")
+                  .agg(F.count(F.lit(1)).alias("copies")))
     parts = date_parts(F.col("published_text"))
     valid = rating_is_valid("rating")
     bad_date = parts["review_year"].isNull() | parts["review_month"].isNull()
@@ -46,14 +45,14 @@ def recrawl_report(staged: DataFrame) -> DataFrame:
 
     The identity is airline, trimmed name, publication text, header and
     comment, compared exactly.  Copies of one id are identical, so rows are
-    first made distinct by ``review_id`` (a shuffle spread by id); the count
+    first made distinct (a shuffle spread by id and content); the count
     per identity then merges partial counts map-side, so an identity shared
     by a large share of all ids never lands whole in one task.
     """
     ids = (staged.select("review_id", "airline",
                          trim_spaces("name").alias("name"),
                          "published_text", "header", "comment")
-           .dropDuplicates(["review_id"]))
+           .distinct())
     per_identity = (ids.groupBy(*IDENTITY_COLUMNS)
                     .agg(F.count(F.lit(1)).alias("ids")))
     return (per_identity.groupBy("airline")
