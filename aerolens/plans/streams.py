@@ -54,8 +54,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = table_stream(spark, data_dir, "review_messages",
                           sj.MESSAGE_SCHEMA)
     sj.stream_hourly_counts(stream, out, chk)
-    return sj.latest_updates(spark, out, ["airline", "window_start"],
-                             ["n", "n_verified"])
+    return sj.hourly_counts(spark, out)
 
 
 def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ same folder with the same rows, so nothing is counted twice.
 * ``stream_phrase_counts``  a streaming aggregation of complaint phrases over
   de-duplicated messages, emitted in update mode.
 * ``stream_hourly_counts``  per airline and hour of message time, with a
-  four-day watermark; windows are updated until the watermark passes them.
+  four-day watermark; each window is emitted once the watermark passes it,
+  and final counts come from the stored records (``hourly_counts``).
 * ``extract_page_stream``  page reviews per batch of fetches; re-fetched
   reviews collapse when reading (``kept_page_reviews``).
 """
@@ -91,17 +92,19 @@ def ingest_messages(messages: DataFrame, out: str, checkpoint: str) -> None:
     run_until_caught_up(messages.writeStream.foreachBatch(write), checkpoint)
 
 
-def kept_messages(spark: SparkSession, out: str) -> DataFrame:
-    """One record per message kept: the smallest (partition, offset) of a key."""
+def kept_message_rows(spark: SparkSession, out: str) -> DataFrame:
+    """The kept copy of each message, with its message time."""
     recs = spark.read.parquet(out).where(F.col("outcome") == "staged")
-    best = F.min(F.struct("topic_partition", "msg_offset", "msg_key", "header",
-                          "name", "country", "published_text", "rating",
+    best = F.min(F.struct("topic_partition", "msg_offset", "msg_key", "msg_time",
+                          "header", "name", "country", "published_text", "rating",
                           "verify", "comment"))
     return (recs.groupBy("message_key").agg(best.alias("k"))
-            .select("k.topic_partition", "k.msg_offset",
-                    F.col("k.msg_key").alias("airline"), "k.header", "k.name",
-                    "k.country", "k.published_text", "k.rating", "k.verify",
-                    "k.comment"))
+            .select("k.*").withColumnRenamed("msg_key", "airline"))
+
+
+def kept_messages(spark: SparkSession, out: str) -> DataFrame:
+    """One record per message kept: the smallest (partition, offset) of a key."""
+    return kept_message_rows(spark, out).select(*KEPT_MESSAGE_COLUMNS)
 
 
 def quarantined_messages(spark: SparkSession, out: str) -> DataFrame:
@@ -157,7 +160,16 @@ def latest_updates(spark: SparkSession, out: str, keys: list[str],
 
 def stream_hourly_counts(messages: DataFrame, out: str, checkpoint: str,
                          delay: str = "4 days") -> None:
-    """Reviews per airline and hour of message time, messages up to ``delay`` late."""
+    """Reviews per airline and hour of message time, messages up to ``delay`` late.
+
+    Two streaming queries share the source.  The live one counts
+    de-duplicated messages per airline and hour with a ``delay`` watermark in
+    append mode, so each window is written once, when the watermark passes
+    its end (``{out}/closed``).  The other stores the clean records of every
+    batch (``{out}/records``), from which :func:`hourly_counts` gives the
+    final counts, each redelivered message counted once in the hour of its
+    kept copy, including windows still open when the input ends.
+    """
     recs = clean_message_stream(messages, delay)
     counts = (recs.groupBy(F.col("msg_key").alias("airline"),
                            F.window("event_time", "1 hour").alias("w"))
@@ -168,10 +180,25 @@ def stream_hourly_counts(messages: DataFrame, out: str, checkpoint: str,
                       "n", "n_verified"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/closed/batch_id={batch_id}")
 
-    run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(write), checkpoint)
+    run_until_caught_up(counts.writeStream.outputMode("append").foreachBatch(write),
+                        f"{checkpoint}/closed")
+    ingest_messages(messages, f"{out}/records", f"{checkpoint}/records")
+
+
+def closed_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Windows the live query has emitted so far."""
+    return spark.read.parquet(f"{out}/closed").drop("batch_id")
+
+
+def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Final counts per airline and hour from the stored records."""
+    kept = kept_message_rows(spark, f"{out}/records")
+    return (kept.groupBy("airline",
+                         F.date_trunc("hour", F.col("msg_time")).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(F.col("verify") == ig.VERIFIED).alias("n_verified")))
 
 
 # --- pages -------------------------------------------------------------------

@@ -69,9 +69,11 @@ def test_restart_gives_the_same_result(spark):
     assert Counter(rows_of_spark(sj.kept_messages(spark, out))) == once
     assert Counter(rows_of_spark(sj.latest_updates(spark, pout, ["keyword", "phrase"], ["n"]))) \
         == Counter(rows_of_spark(st.stream_phrase_counts(spark, d)))
-    assert Counter(rows_of_spark(sj.latest_updates(spark, hout, ["airline", "window_start"],
-                                                  ["n", "n_verified"]))) \
-        == Counter(rows_of_spark(st.stream_hourly_counts(spark, d)))
+    final = Counter(rows_of_spark(sj.hourly_counts(spark, hout)))
+    assert final == Counter(rows_of_spark(st.stream_hourly_counts(spark, d)))
+    # windows emitted as they closed carry their final counts
+    closed = Counter(rows_of_spark(sj.closed_windows(spark, hout)))
+    assert closed and not (closed - final)
 
 
 def test_phrase_counts_match_batch(spark):
