@@ -24,6 +24,7 @@ from aerolens.plans.tables import (
     with_tables,
 )
 from aerolens.storage import output_dir
+from aerolens.storage import table_name as qualified_table
 
 
 def valid_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,14 +91,17 @@ def store_fact_table(facts: DataFrame, path: str,
                      table_name: str = "review_facts") -> DataFrame:
     """Drop and recreate the stored fact table at ``path``; return it.
 
+    The table lives in the package's own database (see ``storage``).
+
     The table is partitioned by publication year, so the trend reports
     (which keep years after 2015) read only the partitions they need.
     """
     spark = facts.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    name = qualified_table(spark, table_name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     (facts.write.mode("overwrite").partitionBy("review_year")
-     .option("path", path).saveAsTable(table_name))
-    return spark.table(table_name).select(*fx.FACT_COLUMNS)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name).select(*fx.FACT_COLUMNS)
 
 
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return kept.checkpoint(eager=True)
     finally:
         kept.unpersist()
+
+
+TABLE_DATABASE = "aerolens"
+
+
+def table_name(spark: SparkSession, name: str) -> str:
+    """Qualified name of stored table ``name`` in the package's own database.
+
+    The database lives under the shared folder and is created on first use,
+    so dropping and recreating stored tables never touches tables of other
+    databases.
+    """
+    location = f"{shared_dir(spark)}/aerolens/warehouse"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {TABLE_DATABASE} "
+              f"LOCATION '{location}'")
+    return f"{TABLE_DATABASE}.{name}"

@@ -31,8 +31,8 @@ def test_load_base_tables_counts_and_rerun(spark):
 def test_stored_tables_join_to_facts_without_shuffle(spark):
     d = data_dir("sf0.001")
     lj.load_base_tables(spark, d)
-    facts = fx.facts_from_tables(spark.table("reviewers"), spark.table("review_dates"),
-                                 spark.table("trips"), spark.table("comments"))
+    facts = fx.facts_from_tables(*[spark.table(f"aerolens.{t}") for t in
+                                   ("reviewers", "review_dates", "trips", "comments")])
     assert_same_rows(facts, duck_for(d), rj.BUILD_FACT_TABLE_SQL)
     plan = facts._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
