@@ -107,7 +107,10 @@ def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
     while done < max_iterations:
         previous = x
         for _ in range(steps_per_checkpoint):
-            flows = (probs.join(x.withColumnRenamed("city", "src"), "src")
+            # A shuffle-hash join on the co-partitioned city key: a broadcast
+            # would collect the score vector to the driver at every step.
+            flows = (probs.join(x.withColumnRenamed("city", "src").hint("shuffle_hash"),
+                                "src")
                      .select(F.col("dst").alias("city"),
                              (F.lit(damping) * F.col("x") * F.col("p")).alias("part")))
             x = (base.unionByName(flows).groupBy("city")
