@@ -168,6 +168,38 @@ def report_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def stored_report_views(spark: SparkSession) -> dict[str, DataFrame]:
+    """The report views over base tables stored by ``load_base_tables``.
+
+    Reads the stored reviewer, date, trip and comment tables, so nothing is
+    validated or de-duplicated again; the fact join runs bucket against
+    bucket without a shuffle.
+    """
+    def stored(name: str) -> DataFrame:
+        return spark.table(qualified_table(spark, name))
+
+    reviewers = stored("reviewers")
+    trips = bt.valid_trips(stored("trips"))
+    display = bt.display_headers(reviewers)
+    facts = fx.facts_from_tables(reviewers, stored("review_dates"),
+                                 stored("trips"), stored("comments"))
+    return {
+        "valid_trips": trips,
+        "seat_rank_by_traveller": rp.seat_rank_by_traveller(
+            rp.traveller_seat_counts(trips)),
+        "city_traffic": rp.city_traffic(trips),
+        "route_counts": rp.route_counts(trips),
+        "monthly_counts": rp.monthly_counts(stored("review_dates")),
+        "display_headers": display,
+        "verification_counts": rp.verification_counts(display),
+        "rating_counts": rp.rating_counts(display),
+        "country_counts": rp.country_counts(display),
+        "feedback_counts": rp.feedback_counts(reviewers),
+        "review_facts": facts,
+        "verified_cohort": fx.verified_cohort(facts),
+    }
+
+
 def publish_report_views(spark: SparkSession, data_dir: str,
                          select_view: str = "seat_rank_by_traveller") -> DataFrame:
     """Register the report views as temporary views and select from one."""

@@ -79,3 +79,15 @@ def test_upsert_resumes_and_is_idempotent(spark):
 def test_load_base_tables_matches_sql(spark):
     d = data_dir("sf0.001")
     assert_same_rows(lj.load_base_tables(spark, d), duck_for(d), lj.LOAD_BASE_TABLES_SQL)
+
+
+def test_reports_from_stored_tables_equal_direct_ones(spark):
+    d = data_dir("odd")
+    lj.load_base_tables(spark, d)
+    views = rj.stored_report_views(spark)
+    con = duck_for(d)
+    assert_same_rows(views["seat_rank_by_traveller"], con, rj.SEAT_RANK_BY_TRAVELLER_SQL)
+    assert_same_rows(views["route_counts"], con, rj.ROUTE_COUNTS_SQL)
+    assert_same_rows(views["country_counts"], con, rj.COUNTRY_COUNTS_SQL)
+    assert_same_rows(views["monthly_counts"], con, rj.MONTHLY_COUNTS_SQL)
+    assert_same_rows(views["verified_cohort"], con, rj.VERIFIED_COHORT_SQL)
