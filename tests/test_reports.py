@@ -35,6 +35,8 @@ CASES = [
     (kj.keyword_rate_report, kj.KEYWORD_RATES_SQL),
     (kj.cabin_phrase_report, kj.CABIN_PHRASE_COUNTS_SQL),
     (kj.airline_keyword_rate_report, kj.AIRLINE_KEYWORD_RATES_SQL),
+    (kj.all_keyword_phrase_report, kj.ALL_KEYWORD_PHRASE_COUNTS_SQL),
+    (kj.yearly_phrase_report, kj.YEARLY_PHRASE_COUNTS_SQL),
 ]
 
 
