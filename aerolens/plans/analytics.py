@@ -48,6 +48,32 @@ def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.connected_components(gr.city_nodes(trips), gr.route_weights(trips))
 
 
+def airline_route_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected city networks of each airline's own valid trips.
+
+    Cities are qualified by airline (so two airlines' networks never merge)
+    and the components are found in one run over all airlines.  Per airline:
+    each city, the smallest city of its network and the network's size.
+    """
+    valid = staged_valid(spark, data_dir, "airline", "review_value")
+    trip = bt.trip_fields(F.col("review_value"))
+    trips = (valid.select("airline", *[trip[c].alias(c) for c in
+                                       ("traveller_type", "origin", "destination")])
+             .where(F.col("origin").isNotNull()
+                    & F.col("traveller_type").isin(*bt.TRAVELLER_TYPES)))
+    sep = "\u0000"
+    keyed = trips.select(
+        F.concat_ws(sep, "airline", "origin").alias("origin"),
+        F.when(F.col("destination").isNotNull(),
+               F.concat_ws(sep, "airline", "destination")).alias("destination"))
+    comps = gr.connected_components(gr.city_nodes(keyed), gr.route_weights(keyed))
+    part = F.split(F.col("city"), sep, 2)
+    return comps.select(
+        F.get(part, 0).alias("airline"), F.get(part, 1).alias("city"),
+        F.get(F.split(F.col("component"), sep, 2), 1).alias("component"),
+        "component_size")
+
+
 def city_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = valid_trip_rows(spark, data_dir)
     return gr.random_surfer_scores(gr.city_nodes(trips), gr.route_weights(trips))

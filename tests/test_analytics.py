@@ -126,3 +126,39 @@ def test_city_rank_matches_power_iteration(spark, folder):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for c, i in idx.items():
         assert abs(got[c] - s[i]) < 1e-9
+
+
+def test_airline_networks_match_union_find(spark):
+    d = data_dir("odd")
+    sql = tj.with_tables(tj.TRIPS_SQL_BODY, tj.VALID_TRIPS_SQL_BODY) + """
+        SELECT v.airline, t.origin, t.destination
+        FROM valid_trips t JOIN valid v USING (review_id)"""
+    rows = duck_for(d).execute(sql).fetchall()
+    want = {}
+    for airline in {r[0] for r in rows}:
+        parent = {}
+
+        def find(x):
+            while parent[x] != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+        mine = [(o, t) for a, o, t in rows if a == airline]
+        for o, t in mine:
+            for c in (o, t):
+                if c is not None:
+                    parent.setdefault(c, c)
+        for o, t in mine:
+            if o is not None and t is not None:
+                a, b = find(o), find(t)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+        groups = {}
+        for c in parent:
+            groups.setdefault(find(c), []).append(c)
+        for members in groups.values():
+            for c in members:
+                want[(airline, c)] = (min(members), len(members))
+    got = {(r.airline, r.city): (r.component, r.component_size)
+           for r in an.airline_route_networks(spark, d).collect()}
+    assert got == want
