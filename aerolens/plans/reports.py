@@ -9,6 +9,7 @@ the count itself adds one small shuffle of partial counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolens.operators import base_tables as bt
 from aerolens.operators import facts as fx
@@ -150,20 +151,20 @@ def report_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "seat_rank_by_traveller": rp.seat_rank_by_traveller(seat_counts)
                                     .orderBy("traveller_type", "seat_type"),
         "city_traffic": rp.city_traffic(trips)
-                          .orderBy(rp.F.desc("n_from"), "city"),
+                          .orderBy(F.desc("n_from"), "city"),
         "route_counts": rp.ordered_route_report(rp.route_counts(trips)),
         "monthly_counts": rp.monthly_counts(
             bt.review_dates(staged_valid(spark, data_dir, "published_text")))
             .orderBy("review_year", "review_month"),
         "display_headers": display,
         "verification_counts": rp.verification_counts(display)
-                                 .orderBy(rp.F.desc("n"), "verify"),
+                                 .orderBy(F.desc("n"), "verify"),
         "rating_counts": rp.rating_counts(display)
-                           .orderBy(rp.F.desc("n"), "rating"),
+                           .orderBy(F.desc("n"), "rating"),
         "country_counts": rp.country_counts(display)
-                            .orderBy(rp.F.desc("n"), "country"),
+                            .orderBy(F.desc("n"), "country"),
         "feedback_counts": rp.feedback_counts(reviewers)
-                             .orderBy(rp.F.desc("n"), "feedback"),
+                             .orderBy(F.desc("n"), "feedback"),
         "endpoint_counts": ends,
     }
 
