@@ -30,6 +30,22 @@ def route_weights(trips: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("w")))
 
 
+def route_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes and weighted links of the route graph from one pass over trips.
+
+    Trips are counted per (origin, destination) once and stored; nodes and
+    links are both read from that small table.
+    """
+    pairs = cut_lineage(trips.groupBy("origin", "destination")
+                        .agg(F.count(F.lit(1)).alias("w")))
+    nodes = city_nodes(pairs)
+    links = (pairs.where(F.col("origin").isNotNull()
+                         & F.col("destination").isNotNull())
+             .select(F.col("origin").alias("src"), F.col("destination").alias("dst"),
+                     "w"))
+    return nodes, links
+
+
 def connected_components(nodes: DataFrame, links: DataFrame,
                          max_iterations: int = 200) -> DataFrame:
     """Label each node with the smallest node of its connected component.

@@ -44,8 +44,7 @@ def approx_top_phrases(spark: SparkSession, data_dir: str,
 
 
 def route_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = valid_trip_rows(spark, data_dir)
-    return gr.connected_components(gr.city_nodes(trips), gr.route_weights(trips))
+    return gr.connected_components(*gr.route_graph(valid_trip_rows(spark, data_dir)))
 
 
 def airline_route_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def airline_route_networks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws(sep, "airline", "origin").alias("origin"),
         F.when(F.col("destination").isNotNull(),
                F.concat_ws(sep, "airline", "destination")).alias("destination"))
-    comps = gr.connected_components(gr.city_nodes(keyed), gr.route_weights(keyed))
+    comps = gr.connected_components(*gr.route_graph(keyed))
     part = F.split(F.col("city"), sep, 2)
     return comps.select(
         F.get(part, 0).alias("airline"), F.get(part, 1).alias("city"),
@@ -75,5 +74,4 @@ def airline_route_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = valid_trip_rows(spark, data_dir)
-    return gr.random_surfer_scores(gr.city_nodes(trips), gr.route_weights(trips))
+    return gr.random_surfer_scores(*gr.route_graph(valid_trip_rows(spark, data_dir)))
