@@ -93,3 +93,34 @@ def test_page_stream_equals_batch_dedupe(spark):
     got = Counter(rows_of_spark(st.stream_page_extract(spark, d)))
     want = Counter(rows_of_spark(ij.dedupe_recrawled_reviews(spark, d)))
     assert got == want and len(got) > 0
+
+
+def test_page_stream_restarts_over_arriving_fetches(spark):
+    d = data_dir("odd")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pages = spark.read.parquet(os.path.join(d, "review_pages.parquet"))
+    ordered = pages.withColumn("piece", F.ntile(3).over(Window.orderBy("fetched_at")))
+    src, out, chk = f"{scratch}/src", f"{scratch}/out", f"{scratch}/chk"
+    for i in range(3):
+        path = f"{scratch}/pieces/part{i}"
+        ordered.where(F.col("piece") == i + 1).drop("piece").coalesce(1).write.parquet(path)
+        _arrive([path], src)
+        sj.extract_page_stream(sj.read_stream(spark, src, sj.PAGE_SCHEMA,
+                                              files_per_trigger=1), out, chk)
+    got = Counter(rows_of_spark(sj.kept_page_reviews(spark, out)))
+    assert got == Counter(rows_of_spark(ij.dedupe_recrawled_reviews(spark, d)))
+
+
+def test_message_quarantine_keeps_every_rejected_message(spark):
+    d = data_dir("odd")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(d, "review_messages.parquet")
+    stream = sj.read_stream(spark, d, sj.MESSAGE_SCHEMA,
+                            name_pattern=os.path.basename(src))
+    sj.ingest_messages(stream, f"{scratch}/out", f"{scratch}/chk")
+    con = duck_for(d)
+    total = con.execute("SELECT count(*) FROM review_messages").fetchone()[0]
+    clean = con.execute("SELECT count(*) FROM (" + ij.NORMALIZE_MESSAGES_SQL + ")").fetchone()[0]
+    rejected = sj.quarantined_messages(spark, f"{scratch}/out")
+    assert rejected.count() == total - clean
+    assert rejected.where(F.col("reason").isNull()).count() == 0
