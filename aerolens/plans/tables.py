@@ -2,8 +2,8 @@
 
 Every job takes ``(spark, data_dir)``: ``data_dir`` holds the input tables as
 ``<name>.parquet``.  Each job reads only the columns it needs from
-``staged_reviews``, validates and de-duplicates them once (one shuffle on
-``review_id``), and projects its table.
+``staged_reviews``, validates and de-duplicates them once (one shuffle, a
+hash aggregation over the carried columns), and projects its table.
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over the input
 tables registered as views; the tests compare the two.
