@@ -9,7 +9,11 @@ from pyspark.sql import Row
 
 from aerolens.operators import ingest as ig
 from aerolens.plans import ingest as ij
-from aerolens.sources.html_pages import extract_page_reviews, parse_review_page
+from aerolens.sources.html_pages import (
+    extract_page_reviews,
+    parse_review_page,
+    parse_review_page_stdlib,
+)
 from tests.conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
 
 # A made-up listing page: two reviews, a rating outside any review, markup in
@@ -38,8 +42,9 @@ PAGE = """<!DOCTYPE html><html><head>
 </body></html>"""
 
 
-def test_parse_review_page_nodes():
-    got = parse_review_page(PAGE)
+@pytest.mark.parametrize("parse", [parse_review_page, parse_review_page_stdlib])
+def test_parse_review_page_nodes(parse):
+    got = parse(PAGE)
     assert len(got) == 2
     first, second = got
     assert first["rating_nodes"] == ["3"]

@@ -5,14 +5,19 @@ from __future__ import annotations
 import html as htmlmod
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aerolens.plans import keywords as kj
 from aerolens.plans import reports as rj
-from aerolens.sources.html_pages import NODE_COLUMNS, parse_review_page
-from tests.conftest import data_dir, rows_of_spark
+from aerolens.sources.html_pages import (
+    NODE_COLUMNS,
+    parse_review_page,
+    parse_review_page_stdlib,
+)
+from tests.conftest import data_dir, duck_for, rows_of_spark
 
 
 def test_entries_sum_to_twice_the_complaints(spark):
@@ -78,8 +83,19 @@ def _render(review):
 }), min_size=0, max_size=4))
 def test_parser_recovers_rendered_nodes(reviews):
     page = "<html><body>" + "".join(_render(r) for r in reviews) + "</body></html>"
-    got = parse_review_page(page)
-    assert len(got) == len(reviews)
-    for want, have in zip(reviews, got):
-        for c in NODE_COLUMNS:
-            assert have[c] == want[c], c
+    for parse in (parse_review_page, parse_review_page_stdlib):
+        got = parse(page)
+        assert len(got) == len(reviews)
+        for want, have in zip(reviews, got):
+            for c in NODE_COLUMNS:
+                assert have[c] == want[c], c
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_fast_tokenizer_matches_standard_parser(folder):
+    con = duck_for(data_dir(folder))
+    pages = con.execute("SELECT html FROM review_pages "
+                        "WHERE http_status = 200 AND html <> ''").fetchall()
+    assert pages
+    for (page,) in pages:
+        assert parse_review_page(page) == parse_review_page_stdlib(page)
