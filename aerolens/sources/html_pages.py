@@ -124,7 +124,10 @@ class _Collector:
         self.text: list[str] = []
         self.reviews: list[dict[str, list[str]]] = []
         self.current: dict[str, list[str]] | None = None
-        self.selector_tags = frozenset(sel.tag for sel in selectors)
+        self.by_tag: dict[str, list[Selector]] = {}
+        for sel in selectors:
+            self.by_tag.setdefault(sel.tag, []).append(sel)
+        self.selector_tags = frozenset(self.by_tag)
 
     def data(self, data: str) -> None:
         self.text.append(data)
@@ -160,7 +163,7 @@ class _Collector:
             self.current = {c: [] for c in NODE_COLUMNS}
         selector = None
         if self.current is not None:
-            for sel in self.selectors:
+            for sel in self.by_tag.get(tag, ()):
                 if sel.matches(tag, attrs):
                     selector = sel
                     break
@@ -268,21 +271,23 @@ def parse_review_page(html: str) -> list[dict[str, list[str]]]:
     col = _Collector()
     pos = 0
     for m in _TOKEN.finditer(html):
-        if m.start() > pos and col.keeps_text():
-            col.data(unescape(html[pos:m.start()]))
+        start = m.start()
+        if start > pos and col.keeps_text():
+            col.data(unescape(html[pos:start]))
         pos = m.end()
-        if m.group("tag") is not None:
+        kind = m.lastgroup
+        if kind == "attrs":
             attrs = m.group("attrs")
             tag = m.group("tag").lower()
-            if attrs.rstrip().endswith("/"):
+            if attrs.endswith("/") or attrs.rstrip().endswith("/"):
                 col.boundary()
             elif col.needs_attributes(tag):
                 col.start(tag, _attributes(attrs))
             else:
                 col.start(tag, {})
-        elif m.group("end") is not None:
+        elif kind == "end":
             col.end(m.group("end").lower())
-        elif m.group("raw") is not None:
+        elif kind is not None and kind.startswith("raw"):
             raw = m.group("raw").lower()
             col.start(raw, _attributes(m.group("rawattrs"))
                       if col.needs_attributes(raw) else {})
