@@ -151,3 +151,24 @@ def test_keyword_rates(spark):
         spark.createDataFrame([("x", "a x", 1)], "keyword string, phrase string, n long"),
         F.lit(32)).first()
     assert half_up.percent == 3.13
+
+
+def test_trip_lists_parse_like_python_literals(spark):
+    import ast
+    import os
+
+    from tests.conftest import data_dir
+    from aerolens.functions.text import python_list_items
+    path = os.path.join(data_dir("odd"), "staged_reviews.parquet")
+    df = spark.read.parquet(path).select("review_value").distinct()
+    rows = df.select("review_value",
+                     python_list_items(F.col("review_value")).alias("items")).collect()
+    assert rows
+    for r in rows:
+        try:
+            want = ast.literal_eval(r.review_value)
+        except (ValueError, SyntaxError):
+            want = None
+        if not isinstance(want, list):
+            want = None
+        assert r["items"] == want, r.review_value
