@@ -46,7 +46,7 @@ def stream_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = table_stream(spark, data_dir, "review_messages",
                           sj.MESSAGE_SCHEMA)
     sj.stream_phrase_counts(stream, out, chk)
-    return sj.latest_updates(spark, out, ["keyword", "phrase"], ["n"])
+    return sj.phrase_counts_of_records(spark, out)
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ same folder with the same rows, so nothing is counted twice.
   kept review of a redelivered message is chosen when reading
   (``kept_messages``): the copy with the smallest (partition, offset).
 * ``stream_phrase_counts``  a streaming aggregation of complaint phrases over
-  de-duplicated messages, emitted in update mode.
+  de-duplicated messages, emitted in update mode, plus the record store the
+  final counts come from.
 * ``stream_hourly_counts``  per airline and hour of message time, with a
   four-day watermark; each window is emitted once the watermark passes it,
   and final counts come from the stored records (``hourly_counts``).
@@ -132,7 +133,14 @@ def clean_message_stream(messages: DataFrame, delay: str) -> DataFrame:
 
 def stream_phrase_counts(messages: DataFrame, out: str, checkpoint: str,
                          keywords=kw.CORE_KEYWORDS, delay: str = "4 days") -> None:
-    """Keep complaint phrase counts current; each batch writes its updates."""
+    """Keep complaint phrase counts current as messages arrive.
+
+    The live query aggregates de-duplicated messages and writes each batch's
+    updated counts (``{out}/live``; :func:`live_phrase_counts` reads the
+    current table).  A second query stores the clean records of every batch
+    (``{out}/records``); :func:`phrase_counts_of_records` counts the kept
+    messages from them, which does not depend on how late a redelivery is.
+    """
     recs = clean_message_stream(messages, delay)
     complaints = kw.verified_complaints(
         recs.select("rating", "verify",
@@ -141,10 +149,26 @@ def stream_phrase_counts(messages: DataFrame, out: str, checkpoint: str,
               .groupBy("keyword", "phrase").agg(F.count(F.lit(1)).alias("n")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/live/batch_id={batch_id}")
 
     run_until_caught_up(counts.writeStream.outputMode("update")
-                        .foreachBatch(write), checkpoint)
+                        .foreachBatch(write), f"{checkpoint}/live")
+    ingest_messages(messages, f"{out}/records", f"{checkpoint}/records")
+
+
+def live_phrase_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The phrase counts table as the live query last updated it."""
+    return latest_updates(spark, f"{out}/live", ["keyword", "phrase"], ["n"])
+
+
+def phrase_counts_of_records(spark: SparkSession, out: str,
+                             keywords=kw.CORE_KEYWORDS) -> DataFrame:
+    """Phrase counts over the kept messages of the stored records."""
+    kept = kept_message_rows(spark, f"{out}/records")
+    complaints = kw.verified_complaints(
+        kept.select("rating", "verify",
+                    bt.clean_comment(F.col("comment")).alias("comment")))
+    return kw.phrase_counts(complaints, keywords)
 
 
 def latest_updates(spark: SparkSession, out: str, keys: list[str],

@@ -67,8 +67,10 @@ def test_restart_gives_the_same_result(spark):
         sj.stream_hourly_counts(stream, hout, hchk)
     once = Counter(rows_of_spark(st.stream_message_ingest(spark, d)))
     assert Counter(rows_of_spark(sj.kept_messages(spark, out))) == once
-    assert Counter(rows_of_spark(sj.latest_updates(spark, pout, ["keyword", "phrase"], ["n"]))) \
-        == Counter(rows_of_spark(st.stream_phrase_counts(spark, d)))
+    once_counts = Counter(rows_of_spark(st.stream_phrase_counts(spark, d)))
+    assert Counter(rows_of_spark(sj.phrase_counts_of_records(spark, pout))) == once_counts
+    # the live table, updated batch by batch, ends at the same counts
+    assert Counter(rows_of_spark(sj.live_phrase_counts(spark, pout))) == once_counts
     final = Counter(rows_of_spark(sj.hourly_counts(spark, hout)))
     assert final == Counter(rows_of_spark(st.stream_hourly_counts(spark, d)))
     # windows emitted as they closed carry their final counts
