@@ -265,8 +265,8 @@ def parse_review_page(html: str) -> list[dict[str, list[str]]]:
     """The review records of one page, in document order.
 
     A single regular-expression pass splits the page into markup tokens and
-    text; the tokens drive the same collector as the standard parser and give
-    the same records on the review markup, several times faster.
+    text; the tokens drive the same collector as the standard parser.  Text
+    is decoded and attributes are read only where they can reach a record.
     """
     col = _Collector()
     pos = 0
@@ -279,7 +279,7 @@ def parse_review_page(html: str) -> list[dict[str, list[str]]]:
         if kind == "attrs":
             attrs = m.group("attrs")
             tag = m.group("tag").lower()
-            if attrs.endswith("/") or attrs.rstrip().endswith("/"):
+            if attrs.rstrip().endswith("/"):
                 col.boundary()
             elif col.needs_attributes(tag):
                 col.start(tag, _attributes(attrs))
