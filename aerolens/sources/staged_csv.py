@@ -53,9 +53,25 @@ def write_staged_csv(records: DataFrame, path: str) -> None:
 
 
 def read_staged_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read staged CSV files with the declared schema, dropping bad rows."""
+    """Read staged CSV files with the declared schema, dropping bad rows.
+
+    Spark parses only the columns a query uses, so which rows count as
+    malformed can change with the projection; use :func:`load_staged_csv`
+    when several consumers must see the same rows.
+    """
     return (spark.read.schema(STAGED_SCHEMA).options(**_COMMON)
             .option("nullValue", _NULL_MARKER).option("emptyValue", "")
             .option("multiLine", "true")
             .option("mode", "DROPMALFORMED")
             .csv(path))
+
+
+def load_staged_csv(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Parse staged CSV files once, full width, and store the rows as Parquet.
+
+    Every consumer of the returned DataFrame sees the same rows, whatever
+    columns it reads, and reads them from a columnar copy.  ``store`` is
+    replaced.
+    """
+    read_staged_csv(spark, path).write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
