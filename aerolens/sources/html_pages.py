@@ -320,6 +320,14 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "html"))
 
 
+def _few_partitions(df: DataFrame) -> bool:
+    """Whether ``df`` has fewer partitions than the cluster has task slots."""
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return False
+
+
 def extract_page_reviews(pages: DataFrame,
                          batch_rows: int = PAGE_BATCH_ROWS) -> DataFrame:
     """One row per review article of every successfully fetched page.
@@ -335,10 +343,10 @@ def extract_page_reviews(pages: DataFrame,
     if current <= 0 or current > batch_rows:
         spark.conf.set(key, str(batch_rows))
     fetched = fetched_pages(pages)
-    slots = spark.sparkContext.defaultParallelism
-    if not fetched.isStreaming and fetched.rdd.getNumPartitions() < slots:
+    if not fetched.isStreaming and _few_partitions(fetched):
         # Parsing is CPU-bound Python work: a small input that arrives in
         # fewer partitions than there are task slots is spread out first.
         # Large inputs already span many partitions and are not shuffled.
-        fetched = fetched.repartition(slots, "page_id")
+        fetched = fetched.repartition(
+            fetched.sparkSession.sparkContext.defaultParallelism, "page_id")
     return fetched.mapInPandas(_extract_batches, PAGE_REVIEW_SCHEMA)

@@ -16,27 +16,35 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and checkpoints.
 
-    Raises ``RuntimeError`` when the session names none: jobs never fall back
-    to a machine-local temporary folder.
+    Taken from the session's ``spark.checkpoint.dir`` (or the checkpoint
+    directory already set on the SparkContext).  A local-mode session
+    without one gets a fresh folder of its own, since its executors share
+    the machine; anywhere else a missing setting raises ``RuntimeError``.
     """
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    sc = _context(spark)
+    found = sc.getCheckpointDir() if sc is not None else None
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-    if not found:
+    if not found and sc is not None:
         found = sc.getConf().get("spark.checkpoint.dir", None)
-    if not found and sc.master.startswith("local"):
-        # In local mode the one machine is the whole cluster, so a folder of
-        # its own is shared by every executor thread.
+    if not found and sc is not None and sc.master.startswith("local"):
         found = tempfile.mkdtemp(prefix="aerolens-")
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "
             "stored tables and checkpoints")
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
     return found.rstrip("/")
 
