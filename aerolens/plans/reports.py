@@ -29,52 +29,64 @@ from aerolens.storage import table_name as qualified_table
 
 
 def valid_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips, the population of the trip reports."""
     return bt.valid_trips(bt.trips(staged_valid(spark, data_dir, "review_value")))
 
 
 def traveller_seat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips counted by traveller type and seat type."""
     return rp.traveller_seat_counts(valid_trip_rows(spark, data_dir))
 
 
 def seat_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seat types ranked by review count within each traveller type."""
     return rp.seat_rank_by_traveller(traveller_seat_report(spark, data_dir))
 
 
 def endpoint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips counted by origin and, separately, by destination."""
     return rp.endpoint_counts(valid_trip_rows(spark, data_dir))
 
 
 def city_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities seen as both origin and destination, with both counts."""
     return rp.city_traffic(valid_trip_rows(spark, data_dir))
 
 
 def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips per directed route label."""
     return rp.route_counts(valid_trip_rows(spark, data_dir))
 
 
 def ordered_route_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route counts, busiest first."""
     return rp.ordered_route_report(route_report(spark, data_dir))
 
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews counted by publication year and month."""
     return rp.monthly_counts(
         bt.review_dates(staged_valid(spark, data_dir, "published_text")))
 
 
 def verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews counted by verification label."""
     return rp.verification_counts(staged_valid(spark, data_dir, "verify"))
 
 
 def rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated reviews counted by rating."""
     return rp.rating_counts(staged_valid(spark, data_dir))
 
 
 def country_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews counted by reviewer country."""
     valid = staged_valid(spark, data_dir, "country")
     return rp.country_counts(valid.withColumn("country", bt.trim_spaces("country")))
 
 
 def feedback_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reviews counted as Good or Bad."""
     return rp.feedback_counts(staged_valid(spark, data_dir))
 
 
@@ -106,36 +118,44 @@ def store_fact_table(facts: DataFrame, path: str,
 
 
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, store (partitioned by year) and return the review fact table."""
     return store_fact_table(fact_rows(spark, data_dir),
                             output_dir(spark, "review_facts"))
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified facts published after 2015, labelled Good or Not Good."""
     return fx.verified_cohort(fact_rows(spark, data_dir))
 
 
 def verification_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts by verification label with the share of each label."""
     return fx.verification_share(fact_rows(spark, data_dir))
 
 
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort counted as Good or Not Good."""
     return fx.status_counts(cohort_rows(spark, data_dir))
 
 
 def yearly_satisfaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort year: good, not-good and rated counts."""
     return fx.yearly_satisfaction(cohort_rows(spark, data_dir))
 
 
 def traveller_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort counts by year and status, one column per traveller type."""
     return fx.traveller_pivot(cohort_rows(spark, data_dir))
 
 
 def seat_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort counts by year and status, one column per seat type."""
     return fx.seat_pivot(cohort_rows(spark, data_dir))
 
 
 def status_slice_report(spark: SparkSession, data_dir: str,
                         status: str = "Not Good") -> DataFrame:
+    """Traveller pivot rows of one status."""
     return fx.status_slice(traveller_pivot_report(spark, data_dir), status)
 
 

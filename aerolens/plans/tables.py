@@ -24,6 +24,7 @@ def staged_valid(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def reviewers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer table: repaired headers, trimmed fields, stamped with the run time."""
     staged = staged_reviews(spark, data_dir)
     valid = bt.valid_reviews(staged, ("header", "name", "country", "verify",
                                       "published_text"))
@@ -31,30 +32,37 @@ def reviewers_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_dates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publication dates split into day, month and year parts."""
     return bt.review_dates(staged_valid(spark, data_dir, "published_text"))
 
 
 def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip cells decoded into aircraft, traveller and seat type, route ends and date flown."""
     return bt.trips(staged_valid(spark, data_dir, "review_value"))
 
 
 def comments_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments with pipes removed, carrying rating and verification."""
     return bt.comments(staged_valid(spark, data_dir, "verify", "comment"))
 
 
 def display_headers_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer rows with headers rewritten for display."""
     return bt.display_headers(reviewers_table(spark, data_dir))
 
 
 def label_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review labelled Good (rating at least 5) or Bad."""
     return bt.label_ratings(staged_valid(spark, data_dir))
 
 
 def valid_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with an origin and a known traveller type."""
     return bt.valid_trips(trips_table(spark, data_dir))
 
 
 def first_reviewer_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` reviewer rows in review_id order."""
     return first_rows(reviewers_table(spark, data_dir), n)
 
 
