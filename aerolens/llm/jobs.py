@@ -95,7 +95,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_identifiers(read_table(spark, data_dir, "documents"))
     written = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
+    of_kind = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    counts = [of_kind(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(written("base"), 256).alias("base_sha256"),
                         written("spans").alias("spans"))
