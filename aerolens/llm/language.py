@@ -110,9 +110,9 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None,
         .groupBy("entry").pivot("lang", languages).count().na.fill(0), "language")
     counts = [F.sum(F.col(f"`{k}`")).alias(k) for k in languages]
     marked = F.concat(F.lit("^"), "entry", F.lit("$"))
-    groups = [F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1),
-                          lambda i, size=size: F.substring(marked, i, F.lit(size)))
-              for size in range(1, LONGEST_GROUP + 1)]
+    of_size = lambda size: F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1),
+                                       lambda i: F.substring(marked, i, F.lit(size)))
+    groups = [of_size(size) for size in range(1, LONGEST_GROUP + 1)]
     pieces = words.where("length(entry) >= 2").withColumn(
         "entry", F.explode(F.concat(*groups))).groupBy("entry").agg(*counts)
     known: list[dict[str, int]] = []

@@ -94,7 +94,7 @@ class _Archive:
 
 
 def write_archives(records: DataFrame, revisits: DataFrame, folder: str, date: str,
-                   shard_bytes: int = 1 << 28, file_bytes: int = 1 << 26) -> None:
+                   shard_bytes: int = 1 << 25, file_bytes: int = 1 << 23) -> None:
     """Write ``records`` (``key``, ``uri``, ``payload``) to a new ``folder``.
 
     ``folder`` is a URI that tasks can write to, such as ``hdfs://``, ``s3://``
