@@ -95,6 +95,9 @@ def python_list_items(c: Column | str) -> Column:
     """
     text = F.regexp_replace(
         col_of(c), r"(?<!\\)((?:\\\\)*)\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
+    for escape, code in (("a", "07"), ("v", "0b")):
+        text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*)\\{escape}",
+                                rf"$1\\u00{code}")
     return F.from_json(
         text,
         "array<string>",

@@ -134,14 +134,25 @@ def review_dates(valid: DataFrame) -> DataFrame:
                         *[parts[c].alias(c) for c in DATE_COLUMNS[1:]])
 
 
-def trip_fields(review_value: Column) -> dict[str, Column]:
-    """Decode the list of trip cells by its length.
+def with_trip_items(reviews: DataFrame) -> DataFrame:
+    """Adds ``trip_items``, the parsed and trimmed list of trip cells.
+
+    The list stands behind a generator of one row: a filter on decoded fields
+    is then not pushed below it, where it would parse the cells again for
+    every field.
+    """
+    items = F.transform(python_list_items(F.col("review_value")), lambda x: F.trim(x))
+    return reviews.select("*", F.explode(F.array(items)).alias("trip_items"))
+
+
+def trip_fields() -> dict[str, Column]:
+    """Decode ``trip_items``, the list of trip cells, by its length.
 
     Five items: aircraft, traveller, seat, route, date flown.  Four: the same
     without the aircraft.  Any other length: the first item is the seat.
     Items lose outer spaces; the route splits at the exact ``" to "``.
     """
-    items = F.transform(python_list_items(review_value), lambda x: F.trim(x))
+    items = F.col("trip_items")
     n = F.size(items)
     five, four = n == 5, n == 4
     route = F.when(five, F.get(items, 3)).when(four, F.get(items, 2))
@@ -162,8 +173,8 @@ def trip_fields(review_value: Column) -> dict[str, Column]:
 
 def trips(valid: DataFrame) -> DataFrame:
     """Trip table: aircraft, traveller and seat type, date flown, route ends."""
-    fields = trip_fields(F.col("review_value"))
-    return valid.select("review_id",
+    fields = trip_fields()
+    return with_trip_items(valid).select("review_id",
                         *[fields[c].alias(c) for c in TRIP_COLUMNS[1:]])
 
 

@@ -23,6 +23,7 @@ from aerolens.operators.base_tables import (
     date_parts,
     status_label,
     trip_fields,
+    with_trip_items,
 )
 
 FACT_COLUMNS = ("header_id", "name_id", "country", "verify", "rating",
@@ -76,9 +77,9 @@ def facts_from_reviews(valid: DataFrame) -> DataFrame:
     One projection over the validated rows gives every fact column, so the
     three joins of :func:`facts_from_tables` and their shuffles disappear.
     """
-    trip = trip_fields(F.col("review_value"))
+    trip = trip_fields()
     dates = date_parts(F.col("published_text"))
-    out = valid.select(
+    out = with_trip_items(valid).select(
         F.col("review_id").alias("header_id"),
         F.col("review_id").alias("name_id"),
         trim_spaces("country").alias("country"),

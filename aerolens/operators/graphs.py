@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from aerolens.storage import cut_lineage
 
+# Links of the route graph that one task handles at each scoring step.
+LINKS_PER_PARTITION = 200_000
+
 
 def city_nodes(trips: DataFrame) -> DataFrame:
     """Every non-NULL origin and destination."""
@@ -46,8 +49,7 @@ def route_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, links
 
 
-def connected_components(nodes: DataFrame, links: DataFrame,
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     Min-label propagation over undirected links, plus a pointer-jumping step
@@ -59,13 +61,14 @@ def connected_components(nodes: DataFrame, links: DataFrame,
             .where(F.col("a") != F.col("b")).distinct())
     both = cut_lineage(both)
     labels = cut_lineage(nodes.select("city", F.col("city").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("city", "b"), "b")
                            .groupBy(F.col("a").alias("city"))
                            .agg(F.min("label").alias("nlabel")))
-        step = (labels.join(from_neighbours, "city", "left")
-                .select("city", F.least("label", F.coalesce("nlabel", "label"))
-                        .alias("label")))
+        step = cut_lineage(
+            labels.join(from_neighbours, "city", "left")
+            .select("city", F.least("label", F.coalesce("nlabel", "label"))
+                    .alias("label")))
         jumped = cut_lineage(
             step.alias("s")
             .join(step.alias("t"), F.col("s.label") == F.col("t.city"), "left")
@@ -86,7 +89,6 @@ def connected_components(nodes: DataFrame, links: DataFrame,
 
 def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
                          damping: float = 0.85, tolerance: float = 1e-10,
-                         max_iterations: int = 500,
                          steps_per_checkpoint: int = 5) -> DataFrame:
     """Random-surfer (PageRank) score of each node over weighted links.
 
@@ -108,7 +110,7 @@ def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
     if n_nodes == 0:
         return nodes.select("city", F.lit(0.0).alias("score"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = -(-weights.count() // LINKS_PER_PARTITION) or 1
     # Links stay hash-partitioned by source and scores by city, so joining
     # them needs no shuffle; each step shuffles only its aggregation.
     probs = cut_lineage(
@@ -119,8 +121,9 @@ def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
     jump = (1.0 - damping) / n_nodes
     x = cut_lineage(cities.select("city", F.lit(1.0 / n_nodes).alias("x")))
     base = cities.select("city", F.lit(jump).alias("part"))
-    done = 0
-    while done < max_iterations:
+    # Every step shrinks the distance to the solution by the damping factor,
+    # so the loop ends.
+    while True:
         previous = x
         for _ in range(steps_per_checkpoint):
             # A shuffle-hash join on the co-partitioned city key: a broadcast
@@ -132,7 +135,6 @@ def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
             x = (base.unionByName(flows).groupBy("city")
                  .agg(F.sum("part").alias("x")))
         x = cut_lineage(x)
-        done += steps_per_checkpoint
         delta = (x.join(previous.select("city", F.col("x").alias("old")), "city")
                  .select(F.sum(F.abs(F.col("x") - F.col("old")))).first()[0])
         if delta is not None and delta < tolerance:

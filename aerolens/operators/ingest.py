@@ -115,10 +115,21 @@ def page_records(page_reviews: DataFrame) -> DataFrame:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their payload parsed into ``item`` (NULL if unreadable)."""
-    readable = F.json_object_keys(F.col("payload")).isNotNull()
-    item = F.when(readable, F.from_json(F.col("payload"), ITEM_SCHEMA))
-    return messages.withColumn("item", item)
+    """Messages with their payload parsed into ``item`` (NULL if unreadable).
+
+    The payload must be one JSON object and nothing else: as the only element
+    of a list, text after the object makes the list unreadable or longer.  A
+    comment that is not a JSON string is dropped.
+    """
+    payload = F.col("payload")
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    readable = F.json_object_keys(payload).isNotNull() & alone
+    item = F.when(readable, F.from_json(payload, ITEM_SCHEMA))
+    kind = F.schema_of_variant(F.try_variant_get(
+        F.try_parse_json(F.when(readable, payload)), "$.comment", "variant"))
+    return messages.withColumn("item", item).withColumn("item", F.when(
+        F.col("item").isNotNull(), F.col("item").withField(
+            "comment", F.when(kind == "STRING", F.col("item.comment")))))
 
 
 def message_records(messages: DataFrame) -> DataFrame:

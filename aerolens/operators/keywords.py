@@ -28,32 +28,17 @@ CORE_KEYWORDS = ("service", "seat", "food", "beverage", "staff")
 NO_MATCH = "0"
 VERIFIED = "Trip Verified"
 
-# Keyword lists come from a small lookup table and become literal
-# expressions; this bounds how many the driver accepts.
-MAX_KEYWORDS = 1000
-
-
-def check_keywords(keywords: Sequence[str]) -> tuple[str, ...]:
-    kws = tuple(dict.fromkeys(keywords))
-    if not kws:
-        raise ValueError("no keywords given")
-    if len(kws) > MAX_KEYWORDS:
-        raise ValueError(f"{len(kws)} keywords; at most {MAX_KEYWORDS} allowed")
-    return kws
-
 
 def keywords_from_table(keyword_table: DataFrame, keyword_set: str | None = "core",
                         ) -> tuple[str, ...]:
     """Keywords of one set from the keyword lookup table, sorted.
 
-    The lookup table is a fixed list of a few words; at most
-    ``MAX_KEYWORDS + 1`` rows are fetched to the driver.
+    The lookup table is a fixed list of a few words.
     """
     rows = keyword_table
     if keyword_set is not None:
         rows = rows.where(F.col("keyword_set") == keyword_set)
-    got = [r[0] for r in rows.select("keyword").limit(MAX_KEYWORDS + 1).collect()]
-    return check_keywords(sorted(got))
+    return tuple(sorted(r[0] for r in rows.select("keyword").distinct().collect()))
 
 
 def verified_complaints(comment_rows: DataFrame, threshold: int = 5) -> DataFrame:
@@ -84,8 +69,15 @@ def entry_structs(tokens: Column, keywords: Sequence[str]) -> Column:
 def phrase_entries(complaints: DataFrame, keywords: Sequence[str] = CORE_KEYWORDS,
                    comment: str = "comment",
                    carry: Sequence[str] = ()) -> DataFrame:
-    """One row per entry: ``carry`` columns, keyword, phrase."""
-    kws = check_keywords(keywords)
+    """One row per entry: ``carry`` columns, keyword, phrase.
+
+    Without keywords there are no entries.
+    """
+    kws = tuple(dict.fromkeys(keywords))
+    if not kws:
+        none = F.lit(None).cast("string")
+        return complaints.select(*carry, none.alias("keyword"),
+                                 none.alias("phrase")).where(F.lit(False))
     with_tokens = complaints.select(*carry, comment_tokens(comment).alias("tokens"))
     return (with_tokens
             .select(*carry, F.explode(entry_structs(F.col("tokens"), kws)).alias("e"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,50 +41,17 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str,
         for i, name in enumerate(probabilities)])
 
 
-def sketch_width(epsilon: float) -> int:
-    return int(math.ceil(math.e / epsilon))
-
-
-def sketch_depth(delta: float) -> int:
-    return int(math.ceil(math.log(1.0 / delta)))
-
-
-def _cells(item: Column, depth: int, width: int) -> Column:
-    """The ``depth`` sketch cells of an item: ``array<struct<row, cell>>``."""
-    return F.array(*[
-        F.struct(F.lit(i).alias("row"),
-                 F.pmod(F.xxhash64(F.lit(i), item), F.lit(width)).alias("cell"))
-        for i in range(depth)])
-
-
-def count_min_sketch(items: DataFrame, item: str, depth: int, width: int,
-                     ) -> DataFrame:
-    """Count-min sketch of ``items[item]`` as ``(row, cell, count)`` rows.
-
-    Each entry adds one to one cell per row; the table has at most
-    ``depth * width`` rows regardless of the number of entries.
-    """
-    return (items.select(F.explode(_cells(F.col(item), depth, width)).alias("c"))
-            .groupBy("c.row", "c.cell").agg(F.count(F.lit(1)).alias("count")))
-
-
 def heavy_hitters(items: DataFrame, item: str, share: float,
-                  epsilon: float = 0.001, delta: float = 1e-4) -> DataFrame:
-    """Items whose share of all entries may reach ``share``, with estimates.
+                  tracked: int = 10_000) -> DataFrame:
+    """Items that may make up ``share`` of all entries, with estimated counts.
 
-    A count-min estimate exceeds the true count by at most
-    ``epsilon * total`` with probability ``1 - delta`` and never falls
-    below it, so every item with share >= ``share`` is returned, and no item
-    with share below ``share - epsilon`` is.
+    One pass with the frequent-items sketch of Spark, which keeps ``tracked``
+    items at most.  Estimates never fall below the true count, so every item
+    with that share is returned.  Returns ``item`` and ``approx_n``.
     """
-    depth, width = sketch_depth(delta), sketch_width(epsilon)
-    sketch = count_min_sketch(items, item, depth, width)
-    total = items.select(F.count(F.lit(1))).scalar()
-    candidates = items.select(F.col(item).alias("item")).distinct()
-    probes = candidates.select(
-        "item", F.explode(_cells(F.col("item"), depth, width)).alias("c"))
-    estimates = (probes.join(F.broadcast(sketch),
-                             (F.col("c.row") == sketch["row"])
-                             & (F.col("c.cell") == sketch["cell"]))
-                 .groupBy("item").agg(F.min("count").alias("approx_n")))
-    return estimates.where(F.col("approx_n") >= F.lit(share) * total)
+    most = math.ceil(1 / share) + 1
+    found = items.agg(F.count(F.lit(1)).alias("total"),
+                      F.expr(f"approx_top_k(`{item}`, {most}, {max(tracked, most)})").alias("top"))
+    return (found.select("total", F.inline("top").alias("item", "approx_n"))
+            .where(F.col("approx_n") >= F.lit(share) * F.col("total"))
+            .select("item", "approx_n"))

@@ -39,7 +39,7 @@ def approx_top_phrases(spark: SparkSession, data_dir: str,
     entries = (kw.phrase_entries(complaint_rows(spark, data_dir))
                .where(F.col("phrase").isNotNull()
                       & (F.col("phrase") != kw.NO_MATCH)))
-    return (sk.heavy_hitters(entries, "phrase", share, epsilon=0.001)
+    return (sk.heavy_hitters(entries, "phrase", share)
             .select(F.col("item").alias("phrase"), "approx_n"))
 
 
@@ -55,8 +55,8 @@ def airline_route_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     each city, the smallest city of its network and the network's size.
     """
     valid = staged_valid(spark, data_dir, "airline", "review_value")
-    trip = bt.trip_fields(F.col("review_value"))
-    trips = (valid.select("airline", *[trip[c].alias(c) for c in
+    trip = bt.trip_fields()
+    trips = (bt.with_trip_items(valid).select("airline", *[trip[c].alias(c) for c in
                                        ("traveller_type", "origin", "destination")])
              .where(F.col("origin").isNotNull()
                     & F.col("traveller_type").isin(*bt.TRAVELLER_TYPES)))

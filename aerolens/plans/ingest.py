@@ -27,13 +27,14 @@ def split_verification_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_crawl_outcome(records: DataFrame, path: str) -> None:
     """Store clean records and quarantined ones in one pass.
 
-    The page parser runs once: both outcomes go to one data set partitioned
-    by ``outcome``, replacing any earlier run.
+    The page parser runs once: both outcomes go to one data set with the
+    column ``outcome``, replacing any earlier run.  A run without records
+    leaves an empty table.
     """
     outcome = F.when(F.col("reason").isNull(), F.lit(STAGED)) \
                .otherwise(F.lit(QUARANTINE))
     (records.withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+     .write.mode("overwrite").parquet(path))
 
 
 def read_crawl_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:

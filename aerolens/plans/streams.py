@@ -1,8 +1,8 @@
 """Streaming jobs run over the stored topic and page tables until caught up.
 
-Each call starts a fresh output and checkpoint folder under the shared
-folder, processes everything available, and returns the final result read
-from the stored output.
+Each job keeps its output and progress in a folder of its own per data folder.
+A call processes what has arrived since the last one, in this session or an
+earlier one, and returns the final result read from the stored output.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolens.plans.ingest import NORMALIZE_MESSAGES_SQL
 from aerolens.sources.tables import table_path
-from aerolens.storage import fresh_dir
+from aerolens.storage import job_dir
 from aerolens.streaming import jobs as sj
 
 
@@ -28,13 +28,13 @@ def table_stream(spark: SparkSession, data_dir: str, table: str,
     return sj.read_stream(spark, path, schema)
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = fresh_dir(spark, name)
+def _folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    root = job_dir(spark, name, data_dir)
     return f"{root}/out", f"{root}/checkpoint"
 
 
 def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, chk = _folders(spark, "message_ingest")
+    out, chk = _folders(spark, "message_ingest", data_dir)
     stream = table_stream(spark, data_dir, "review_messages",
                           sj.MESSAGE_SCHEMA)
     sj.ingest_messages(stream, out, chk)
@@ -42,7 +42,7 @@ def stream_message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, chk = _folders(spark, "message_phrases")
+    out, chk = _folders(spark, "message_phrases", data_dir)
     stream = table_stream(spark, data_dir, "review_messages",
                           sj.MESSAGE_SCHEMA)
     sj.stream_phrase_counts(stream, out, chk)
@@ -50,7 +50,7 @@ def stream_phrase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, chk = _folders(spark, "message_hourly")
+    out, chk = _folders(spark, "message_hourly", data_dir)
     stream = table_stream(spark, data_dir, "review_messages",
                           sj.MESSAGE_SCHEMA)
     sj.stream_hourly_counts(stream, out, chk)
@@ -58,7 +58,7 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, chk = _folders(spark, "page_stream")
+    out, chk = _folders(spark, "page_stream", data_dir)
     stream = table_stream(spark, data_dir, "review_pages", sj.PAGE_SCHEMA)
     sj.extract_page_stream(stream, out, chk)
     return sj.kept_page_reviews(spark, out)

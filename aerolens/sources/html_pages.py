@@ -34,7 +34,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 from html.parser import HTMLParser
 
@@ -107,7 +107,7 @@ class _Open:
     tag: str
     selector: Selector | None
     is_article: bool
-    nodes: list[str] = field(default_factory=list)
+    nodes: int = 0
 
 
 class _Collector:
@@ -150,7 +150,10 @@ class _Collector:
         self.text = []
         if data and self.stack and self.stack[-1].selector is not None \
                 and self.current is not None:
-            self.stack[-1].nodes.append(data)
+            top = self.stack[-1]
+            top.nodes += 1
+            if not top.selector.every_second or top.nodes % 2 == 0:
+                self.current[top.selector.column].append(data)
 
     def start(self, tag: str, attrs: dict[str, str | None]) -> None:
         self.boundary()
@@ -178,9 +181,6 @@ class _Collector:
                 return
 
     def _close(self, el: _Open) -> None:
-        if el.selector is not None and self.current is not None:
-            nodes = el.nodes[1::2] if el.selector.every_second else el.nodes
-            self.current[el.selector.column].extend(nodes)
         if el.is_article and self.current is not None:
             self.reviews.append(self.current)
             self.current = None

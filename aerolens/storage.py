@@ -9,6 +9,7 @@ one gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -50,13 +51,26 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A folder for job ``name`` under the shared folder."""
-    return f"{shared_dir(spark)}/aerolens/{name}"
+    """The folder of job ``name``, the same in every session.
+
+    Lies under the configured ``spark.checkpoint.dir``; Spark's own checkpoint
+    directory has a new random name in each session, so outputs and progress
+    stored there would be lost to the next one.
+    """
+    shared = shared_dir(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared
+    return f"{root.rstrip('/')}/aerolens/{name}"
+
+
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder where job ``name`` keeps its progress on one data folder."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_dir(spark, f"{name}/{source}")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name``."""
-    return f"{output_dir(spark, name)}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/aerolens/{name}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

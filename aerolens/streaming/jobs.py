@@ -70,7 +70,7 @@ def _write_batch(df: DataFrame, path: str) -> None:
     outcome = F.when(F.col("reason").isNull(), F.lit("staged")) \
                .otherwise(F.lit("quarantine"))
     (df.withColumn("outcome", outcome)
-     .write.mode("overwrite").partitionBy("outcome").parquet(path))
+     .write.mode("overwrite").parquet(path))
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
