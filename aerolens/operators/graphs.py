@@ -132,7 +132,7 @@ def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
                                 "src")
                      .select(F.col("dst").alias("city"),
                              (F.lit(damping) * F.col("x") * F.col("p")).alias("part")))
-            x = (base.unionByName(flows).groupBy("city")
+            x = (base.unionByName(flows).repartition(parts, "city").groupBy("city")
                  .agg(F.sum("part").alias("x")))
         x = cut_lineage(x)
         delta = (x.join(previous.select("city", F.col("x").alias("old")), "city")
