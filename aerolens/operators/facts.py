@@ -71,9 +71,11 @@ def facts_from_tables(reviewer_rows: DataFrame, date_rows: DataFrame,
         *FACT_COLUMNS[2:])
 
 
-def facts_from_reviews(valid: DataFrame) -> DataFrame:
+def facts_from_reviews(valid: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Facts projected directly from valid, distinct staged reviews.
 
+    ``carry`` names further columns of the reviews to keep.
+
     One projection over the validated rows gives every fact column, so the
     three joins of :func:`facts_from_tables` and their shuffles disappear.
     """
@@ -91,18 +93,19 @@ def facts_from_reviews(valid: DataFrame) -> DataFrame:
         *[trip[k].alias(k) for k in
           ("traveller_type", "seat_type", "origin", "destination")],
         F.col("review_id").alias("comment_id"),
+        *carry,
     )
     return _complete_route(out)
 
 
 def verified_cohort(facts: DataFrame, after_year: int = 2015,
-                    threshold: int = 5) -> DataFrame:
+                    threshold: int = 5, carry: Sequence[str] = ()) -> DataFrame:
     """Verified facts published after ``after_year``, labelled by rating."""
     return (facts.where((F.col("verify") == VERIFIED)
                         & (F.col("review_year") > after_year))
             .select("header_id", "rating", "review_year", "review_month",
                     "traveller_type", "seat_type",
-                    status_label("rating", threshold, "Good", "Not Good")))
+                    status_label("rating", threshold, "Good", "Not Good"), *carry))
 
 
 def verification_share(facts: DataFrame) -> DataFrame:
@@ -144,6 +147,16 @@ def category_pivot(cohort: DataFrame, category: str,
             .groupBy("review_year", "status").agg(*cells))
 
 
+def observed_pivot(cohort: DataFrame, category: str) -> DataFrame:
+    """Cohort counts by year and status, one column per value that occurs.
+
+    The distinct values of the category name the columns, so they are few by
+    nature; rows without one are left out.
+    """
+    return (cohort.where(F.col(category).isNotNull())
+            .groupBy("review_year", "status").pivot(category).count())
+
+
 def traveller_pivot(cohort: DataFrame,
                     values: Sequence[tuple[str, str]] = CHARTED_TRAVELLERS,
                     ) -> DataFrame:

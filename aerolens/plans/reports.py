@@ -153,6 +153,23 @@ def seat_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.seat_pivot(cohort_rows(spark, data_dir))
 
 
+def cabin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort reviews per airline and seat type, with the share of good ones."""
+    valid = staged_valid(spark, data_dir, *FACT_SOURCE_COLUMNS, "airline")
+    cohort = fx.verified_cohort(fx.facts_from_reviews(valid, ("airline",)),
+                                carry=("airline",))
+    return (cohort.where(F.col("seat_type").isNotNull())
+            .groupBy("airline", "seat_type")
+            .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"),
+                 F.try_divide(F.count_if(F.col("status") == "Good").cast("double"),
+                              F.count("rating")).alias("good_share")))
+
+
+def observed_seat_pivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort counts by year and status, one column per seat type found."""
+    return fx.observed_pivot(cohort_rows(spark, data_dir), "seat_type")
+
+
 def status_slice_report(spark: SparkSession, data_dir: str,
                         status: str = "Not Good") -> DataFrame:
     """Traveller pivot rows of one status."""
@@ -322,6 +339,13 @@ SELECT verify, n, round(100.0 * n / sum(n) OVER (), 1) AS percent
 FROM (SELECT verify, count(*) AS n FROM facts
       WHERE verify IS NOT NULL GROUP BY verify)"""
 
+CABIN_SATISFACTION_SQL = with_tables(*_FACT_TABLES, COHORT_SQL_BODY) + """
+SELECT airline, seat_type, count(*) AS n, count(rating) AS n_rated,
+       count(*) FILTER (status = 'Good') / nullif(count(rating), 0) AS good_share
+FROM cohort
+JOIN (SELECT DISTINCT review_id, airline FROM staged_reviews) ON review_id = header_id
+WHERE seat_type IS NOT NULL GROUP BY ALL"""
+
 STATUS_COUNTS_SQL = with_tables(*_FACT_TABLES, COHORT_SQL_BODY) + """
 SELECT status, count(*) AS n FROM cohort GROUP BY status"""
 
