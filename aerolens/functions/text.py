@@ -85,19 +85,30 @@ def rating_value(c: Column | str) -> Column:
     return digits_to_int(c)
 
 
+def _decode_long_escapes(text: Column) -> Column:
+    """``text`` with each ``\\UNNNNNNNN`` as its character or a short escape."""
+    begin = r"(?<!\\)((?:\\\\)*)\\U"
+    text = F.regexp_replace(text, begin + "0000([0-9A-Fa-f]{4})", r"$1\\u$2")
+    found = F.regexp_extract_all(text, F.lit(begin + "(00(?:0[1-9A-Fa-f]|10)[0-9A-Fa-f]{4})"), F.lit(2))
+    return F.aggregate(F.array_distinct(found), text, lambda t, code: F.regexp_replace(
+        t, F.concat(F.lit(begin), code), F.concat(F.lit("$1"), F.decode(F.unhex(code), "UTF-32"))))
+
+
 def python_list_items(c: Column | str) -> Column:
     """Parse the text of a Python list of strings into ``array<string>``.
 
     Items may be single- or double-quoted and may contain commas and
-    apostrophes.  Python's ``\\xNN`` escapes are rewritten to JSON's
-    ``\\u00NN`` first (only where the backslash itself is not escaped), then
-    the text is read as lenient JSON.  Text that is not a list gives NULL.
+    apostrophes.  Escapes that JSON lacks (``\\xNN``, ``\\UNNNNNNNN``, ``\\a``
+    and ``\\v``) are rewritten first, only where the backslash itself is not
+    escaped; then the text is read as lenient JSON.  Text that is not a list
+    gives NULL.
     """
     text = F.regexp_replace(
         col_of(c), r"(?<!\\)((?:\\\\)*)\\x([0-9A-Fa-f]{2})", r"$1\\u00$2")
     for escape, code in (("a", "07"), ("v", "0b")):
         text = F.regexp_replace(text, rf"(?<!\\)((?:\\\\)*)\\{escape}",
                                 rf"$1\\u00{code}")
+    text = F.when(text.contains("\\U"), _decode_long_escapes(text)).otherwise(text)
     return F.from_json(
         text,
         "array<string>",

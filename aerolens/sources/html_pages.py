@@ -62,10 +62,6 @@ VOID_TAGS = frozenset((
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
     "param", "source", "track", "wbr", "keygen", "command", "basefont", "frame"))
 
-# Arrow batch size for the page parser: pages run to hundreds of kilobytes,
-# so batches of a few hundred pages keep each Python worker's memory small.
-PAGE_BATCH_ROWS = 256
-
 
 @dataclass(frozen=True)
 class Selector:
@@ -320,33 +316,13 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
             .select("page_id", "html"))
 
 
-def _few_partitions(df: DataFrame) -> bool:
-    """Whether ``df`` has fewer partitions than the cluster has task slots."""
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return False
-
-
-def extract_page_reviews(pages: DataFrame,
-                         batch_rows: int = PAGE_BATCH_ROWS) -> DataFrame:
+def extract_page_reviews(pages: DataFrame) -> DataFrame:
     """One row per review article of every successfully fetched page.
 
-    Keeps Arrow batches to at most ``batch_rows`` pages (lowering the
-    session's ``spark.sql.execution.arrow.maxRecordsPerBatch`` if it is
-    higher) so a Python worker never holds thousands of large pages at once.
+    Pages are dealt out by id first: parsing them costs far more than moving
+    them, and page files are few and uneven.  Spark bounds the bytes of a
+    batch that it hands to Python, so long pages come in small batches.
     Works on a batch or a streaming DataFrame.
     """
-    spark = pages.sparkSession
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > batch_rows:
-        spark.conf.set(key, str(batch_rows))
-    fetched = fetched_pages(pages)
-    if not fetched.isStreaming and _few_partitions(fetched):
-        # Parsing is CPU-bound Python work: a small input that arrives in
-        # fewer partitions than there are task slots is spread out first.
-        # Large inputs already span many partitions and are not shuffled.
-        fetched = fetched.repartition(
-            fetched.sparkSession.sparkContext.defaultParallelism, "page_id")
-    return fetched.mapInPandas(_extract_batches, PAGE_REVIEW_SCHEMA)
+    return fetched_pages(pages).repartition("page_id").mapInPandas(
+        _extract_batches, PAGE_REVIEW_SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from aerolens.functions.text import python_list_items
 from aerolens.plans import tables as jobs
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -24,3 +25,11 @@ CASES = [
 def test_matches_sql(spark, folder, job, sql):
     d = data_dir(folder)
     assert_same_rows(job(spark, d), duck_for(d), sql)
+
+
+def test_long_escapes_in_trip_cells(spark):
+    # Made-up cells: a character beyond four hex digits, a short one, and an
+    # escaped backslash before a U.
+    cells = r"['a\U0001F600b', '\U000000e9\v', '\\U0001F600']"
+    got = spark.createDataFrame([(cells,)], "cells string").select(python_list_items("cells")).first()[0]
+    assert got == ["a\U0001F600b", "é\v", "\\U0001F600"]
