@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from aerolens.functions.text import (
     digits_to_int,
@@ -137,11 +138,15 @@ def review_dates(valid: DataFrame) -> DataFrame:
 def with_trip_items(reviews: DataFrame) -> DataFrame:
     """Adds ``trip_items``, the parsed and trimmed list of trip cells.
 
-    The list stands behind a generator of one row: a filter on decoded fields
-    is then not pushed below it, where it would parse the cells again for
-    every field.
+    ``review_value`` is the text of a list, as staged, or a list already, as
+    crawled.  The result stands behind a generator of one row: a filter on
+    decoded fields is then not pushed below it, where it would parse the cells
+    again for every field.
     """
-    items = F.transform(python_list_items(F.col("review_value")), lambda x: F.trim(x))
+    cells = F.col("review_value")
+    if isinstance(reviews.schema["review_value"].dataType, StringType):
+        cells = python_list_items(cells)
+    items = F.transform(cells, lambda x: F.trim(x))
     return reviews.select("*", F.explode(F.array(items)).alias("trip_items"))
 
 
@@ -171,11 +176,14 @@ def trip_fields() -> dict[str, Column]:
     }
 
 
-def trips(valid: DataFrame) -> DataFrame:
-    """Trip table: aircraft, traveller and seat type, date flown, route ends."""
+def trips(valid: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Trip table: aircraft, traveller and seat type, date flown, route ends.
+
+    ``carry`` names extra input columns to pass through after the others.
+    """
     fields = trip_fields()
-    return with_trip_items(valid).select("review_id",
-                        *[fields[c].alias(c) for c in TRIP_COLUMNS[1:]])
+    return with_trip_items(valid).select(
+        "review_id", *[fields[c].alias(c) for c in TRIP_COLUMNS[1:]], *carry)
 
 
 def clean_comment(c: Column) -> Column:
@@ -215,7 +223,8 @@ def status_label(rating: str | Column, threshold: int = 5,
 
 
 def valid_trips(trip_rows: DataFrame,
-                traveller_types: Sequence[str] = TRAVELLER_TYPES) -> DataFrame:
+                traveller_types: Sequence[str] = TRAVELLER_TYPES,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Trips with an origin and a known traveller type.
 
     This is the population of the route and cabin reports.  The destination
@@ -225,4 +234,4 @@ def valid_trips(trip_rows: DataFrame,
             .where(F.col("origin").isNotNull()
                    & F.col("traveller_type").isin(*traveller_types))
             .select("review_id", "traveller_type", "seat_type", "origin",
-                    "destination"))
+                    "destination", *carry))

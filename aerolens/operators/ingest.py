@@ -10,6 +10,8 @@ recording why.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,22 +170,23 @@ def message_records(messages: DataFrame) -> DataFrame:
 
 
 def dedupe_reviews(records: DataFrame, page_times: DataFrame | None = None,
-                   ) -> DataFrame:
+                   carry: Sequence[str] = ()) -> DataFrame:
     """One row per distinct review across re-fetched pages.
 
     Records with equal header, name, publication text and comment (NULLs
     equal) are one review.  The kept row comes from the page fetched last;
     among equal fetch times, the smallest ``review_id``.  ``n_copies`` counts
     the group.  ``page_times`` maps ``page_id`` to ``fetched_at``; without
-    it, ``records`` must carry ``fetched_at``.
+    it, ``records`` must carry ``fetched_at``.  ``carry`` names further
+    columns to take from the kept row.
     """
     keyed = records if page_times is None else \
         records.join(page_times.select("page_id", "fetched_at"), "page_id")
     best = F.max(F.struct(
         F.col("fetched_at"), (-F.col("review_id")).alias("neg_id"),
-        "review_id", "country", "rating", "verify"))
+        "review_id", "country", "rating", "verify", *carry))
     grouped = (keyed.groupBy("header", "name", "published_text", "comment")
                .agg(best.alias("k"), F.count(F.lit(1)).alias("n_copies")))
     return grouped.select(
         "k.review_id", "header", "name", "k.country", "published_text",
-        "k.rating", "k.verify", "comment", "n_copies")
+        "k.rating", "k.verify", "comment", "n_copies", *(f"k.{c}" for c in carry))
