@@ -38,19 +38,21 @@ def votes(text: Column) -> Column:
     sentence ends.  Most only speak up about bad text.
     """
     words, lines = F.split(F.trim(text), r"\s+"), F.split(F.trim(text), r"\n+")
-    per_char = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.greatest(F.char_length(text), F.lit(1))
+    # Deleting runs of all other characters counts single ones without listing them.
+    per_char = lambda others: F.char_length(F.regexp_replace(text, others, "")) / F.greatest(F.char_length(text), F.lit(1))
     per_word = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.size(words)
     distinct = lambda parts: F.size(F.array_distinct(parts)) / F.size(parts)
-    odd = r"[^\p{L}\p{N}\s.,;:'’\"?()-]"
+    usual = r"\p{L}\p{N}\s.,;:'’\"?()-"
+    marks = per_char(f"[{usual}]++")
     bad = lambda condition: F.when(condition, BAD)
     return F.array(*(F.coalesce(vote, F.lit(NEITHER)) for vote in (
-        F.when(per_char(odd) <= 0.01, GOOD).when(per_char(odd) > 0.04, BAD),
-        bad(per_word(rf"(?<!{odd}){odd}+") > 0.2),
-        bad(per_char(r"\p{Lu}") > 0.3),
-        bad(per_word(r"(?<!\S)(\S+)(?=\s+\1(?!\S))") > 0.1),
+        F.when(marks <= 0.01, GOOD).when(marks > 0.04, BAD),
+        bad(per_word(f"[^{usual}]++") > 0.2),
+        bad(per_char(r"\P{Lu}++") > 0.3),
+        bad(per_word(r"(?<!\S)(\S++)(?=\s+\1(?!\S))") > 0.1),
         bad(distinct(words) < 0.15),
         bad(distinct(lines) < 0.5),
-        F.when(per_word(r"\p{L}[.?!](?:\s|$)").between(0.02, 0.5), GOOD))))
+        F.when(per_word(r"[.?!](?<=\p{L}.)(?:\s|$)").between(0.02, 0.5), GOOD))))
 
 
 def weigh_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
