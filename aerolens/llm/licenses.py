@@ -1,7 +1,8 @@
 """Recognise licences by the sentences that state them.
 
-A text is cut into sentences, and each is reduced to lower-case letters and
-digits.  Known licence sentences have an identifier.  The identifiers of a
+A text is cut at full stops and at lines without letters or digits, such as
+blank ones and empty comment lines.  Each part is reduced to lower-case letters
+and digits, so comment marks go.  Known licence sentences have an identifier.  The identifiers of a
 document, in order, are matched against rules, the most specific licences
 first; what a rule has used is not matched again.
 """
@@ -14,7 +15,13 @@ from pyspark.sql import functions as F
 from aerolens.llm.fingerprints import let
 
 #: Words of which every known sentence has at least one.
-CUES = r"(?i)licen[sc]|permission|redistribut|warrant|copyright notice|spdx"
+CUES = r"(?i)licen[sc]|permission|redistribut|warrant|copyright notice|spdx|\bcommons\b|\bcc\b"
+
+#: Comment marks that consist of letters, at the start of a line.
+LETTER_MARKS = r"(?im)^[ \t]*(?:dnl|@?rem)(?=\s)"
+
+#: Ends of sentences and of paragraphs.
+CUTS = r"\.(?:\s+|$)|\n[^\p{L}\p{N}\n]*\n"
 
 #: Identifier and pattern of each known sentence, as it reads after reduction.
 SENTENCES = (
@@ -30,21 +37,21 @@ SENTENCES = (
     ("LGPL3_NAMED", r"\bunder (the )?(terms of the )?gnu lesser general public licen[sc]e (version |v)3\b"),
     ("AGPL3_NAMED", r"\bunder (the )?(terms of the )?gnu affero general public licen[sc]e (version |v)3\b"),
     ("GPL3_NAMED", r"\bunder (the )?(terms of the )?gnu general public licen[sc]e (version |v)3\b"),
-    ("GPL2_NAMED", r"\bunder (the )?(terms of the )?gnu general public licen[sc]e (version |v)2\b"),
-    ("GPL3_LATER", r"\bis free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version 3 of the licen[sc]e or (at your option )?any later version$"),
-    ("GPL2_LATER", r"\bis free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version 2 of the licen[sc]e or (at your option )?any later version$"),
+    ("GPL2_NAMED", r"\bunder (the )?(terms of the )?gnu general public licen[sc]e (as published by the free software foundation )?(version |v)2\b"),
+    ("GPL3_LATER", r"\bis free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version 3 of the licen[sc]e or (at your option )?any later version\b"),
+    ("GPL2_LATER", r"\bis free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation either version 2 of the licen[sc]e or (at your option )?any later version\b"),
     ("GPL_COPY", r"\byou should have received a copy of the gnu general public licen[sc]e along with\b"),
     ("CC_BY_NC4", r"\bunder (a |the )?(cc|creative commons) (by nc|attribution noncommercial) 4 0\b"),
     ("CC_BY_SA4", r"\bunder (a |the )?(cc|creative commons) (by sa|attribution sharealike) 4 0\b"),
     ("CC_BY4", r"\bunder (a |the )?(cc|creative commons) (by|attribution) 4 0\b"),
-    ("MIT_GRANT", r"^permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files\b"),
-    ("MIT_NOTICE", r"^the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software$"),
-    ("AS_IS", r"^(the|this) software is provided( by .*)? as is\b.*\bwarrant"),
-    ("ISC_GRANT", r"^permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted\b"),
-    ("BSD_GRANT", r"^redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met$"),
+    ("MIT_GRANT", r"\bpermission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files\b"),
+    ("MIT_NOTICE", r"\bthe above copyright notice and this permission notice shall be included in all copies or substantial portions of the software\b"),
+    ("AS_IS", r"\b(the|this) software is provided( by .*)? as is\b.*\bwarrant"),
+    ("ISC_GRANT", r"\bpermission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted\b"),
+    ("BSD_GRANT", r"\bredistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met\b"),
     ("BSD_SOURCE", r"\bredistributions of source code must retain the above copyright notice\b"),
     ("BSD_BINARY", r"\bredistributions in binary form must reproduce the above copyright notice\b"),
-    ("BSD_NAMES", r"\bneither the name of .* may be used to endorse or promote products\b.*\bpermission$"),
+    ("BSD_NAMES", r"\bmay (not )?be used to endorse or promote products\b.*\bpermission\b"),
 )
 
 #: Licence and the identifiers that state it, in order of precedence.  A comma
@@ -73,12 +80,16 @@ RULES = (
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in its order."""
+    """Identifiers of the known licence sentences of a text, in its order.
+
+    A part that holds several of them, as where no full stop stands between,
+    gives them in the order of ``SENTENCES``.
+    """
     plain = F.transform(
-        F.filter(F.split(text, r"[.;](?:\s+|$)|\n\s*\n"), lambda s: s.rlike(CUES)),
+        F.filter(F.split(F.regexp_replace(text, LETTER_MARKS, ""), CUTS), lambda s: s.rlike(CUES)),
         lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    known = lambda s: F.coalesce(*(F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES))
-    return F.filter(F.transform(plain, known), lambda x: x.isNotNull())
+    known = lambda s: F.array_compact(F.array(*(F.when(s.rlike(pattern), F.lit(name)) for name, pattern in SENTENCES)))
+    return F.flatten(F.transform(plain, known))
 
 
 def licences(ids: Column) -> Column:

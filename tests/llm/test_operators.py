@@ -183,6 +183,62 @@ def test_licences_of_sentence_sequences(spark):
         ["MIT"], ["MIT"], ["GPL-3.0"], ["CC-BY-NC-4.0"], [], ["MIT", "Apache-2.0"]]
 
 
+GPL2 = """\
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License along
+with this program; if not, write to the Free Software Foundation, Inc.,
+51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."""
+BSD2 = """\
+Copyright (c) 2015 Example Inc. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+BSD3 = BSD2 + """\
+3. Neither the name of Example Inc. nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+AS_IS = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+MIT = """\
+Copyright (c) 2015 Example Authors
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in
+all copies or substantial portions of the Software."""
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// ", "dnl "])
+def test_licences_of_file_headers(spark, mark):
+    texts = {"GPL-2.0-or-later": GPL2, "BSD-2-Clause": BSD2 + AS_IS, "BSD-3-Clause": BSD3 + AS_IS, "MIT": MIT,
+             "GPL-2.0": GPL2.replace("either version 2 of the License, or\n(at your option) any later version",
+                                     "version 2 of the License").split("\n\n")[0],
+             "CC-BY-4.0": "Photos are shared under CC BY 4.0.",
+             "CC-BY-SA-4.0": "Free to use under Creative\nCommons Attribution-ShareAlike 4.0."}
+    rows = [(name, "\n".join((mark + line).rstrip() for line in text.split("\n")) + "\n\nint x = 0;\n")
+            for name, text in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    assert {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()} == {name: [name] for name in texts}
+
+
 def held_out(spark, job, label, predicted):
     folder = data_dir("sf0.1")
     labels = tables.read_table(spark, folder, "labels").join(
