@@ -11,6 +11,7 @@ documents turns that into a probability.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -34,6 +35,11 @@ LEAST_DOCS = 3
 LEAST_ERRORS = 5.0
 HEAVIEST = 3
 LONGEST_WINDOW = 64
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: Lengths of the windows there, in characters.
+UNSPACED_WINDOWS = (2, 4)
 #: Scored windows that a task remembers.
 MEMORY = 1 << 18
 MARKS = b".,;:!?%&$#*|()[]\"'"
@@ -44,9 +50,24 @@ Cell = tuple[int, int, int]
 
 
 def windows(text: str | None) -> set[bytes]:
-    """The distinct words of a text, in lower case and without outer marks."""
-    words = (w.strip(MARKS)[:LONGEST_WINDOW] for w in (text or "").lower().encode().split())
-    return {w for w in words if len(w) > 3}
+    """The distinct words of a text, in lower case and without outer marks.
+
+    Runs in scripts without spaces give every few neighbouring characters, and
+    other long runs give overlapping parts, so all of the text is in a window.
+    """
+    text, found = (text or "").lower(), set()
+    if not text.isascii():
+        for run in set(UNSPACED.findall(text)):
+            found.update(run[i:i + n].encode() for n in UNSPACED_WINDOWS for i in range(max(1, len(run) - n + 1)))
+        text = UNSPACED.sub(" ", text)
+    step = LONGEST_WINDOW // 2
+    for word in {w.strip(MARKS) for w in text.encode(errors="replace").split()}:
+        if len(word) <= LONGEST_WINDOW:
+            found.add(word)
+        else:
+            found.update(word[i:i + LONGEST_WINDOW] for i in range(0, len(word) - step, step))
+    found.discard(b"")
+    return found
 
 
 def widen(word: bytes) -> bytes:

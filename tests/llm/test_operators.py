@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolens.llm import decontamination, fingerprints, identifiers, jobs, licenses, packing, simhash, tables, warc
+from aerolens.llm import decontamination, fingerprints, identifiers, jobs, licenses, packing, simhash, tables, toxicity, warc
 from aerolens.llm.ordering import in_order
 from aerolens.storage import fresh_dir
 from tests.conftest import data_dir
@@ -257,6 +257,16 @@ def test_held_out_toxicity(spark):
     assert rates[0] > 0.97 and rates[1] > 0.75
 
 
+def test_windows_cover_the_whole_text():
+    run = "今天天气很好我们一起去公园散步然后回家吃饭看书睡觉明天再见"
+    assert {run[i:i + 2].encode() for i in range(len(run) - 1)} <= toxicity.windows(run)
+    address = "https://example.org/" + "".join(chr(97 + i * i % 23) for i in range(200))
+    parts = toxicity.windows(address)
+    assert max(map(len, parts)) <= toxicity.LONGEST_WINDOW
+    assert all(any(address[i:i + 8].encode() in part for part in parts) for i in range(len(address) - 8))
+    assert toxicity.windows("So, a bad day!") == {b"so", b"a", b"bad", b"day"}
+
+
 def test_quality_without_labels(spark):
     job = lambda s, d: jobs.quality_scores(s, d).withColumn("keep", F.col("keep").cast("int"))
     rates = dict(map(tuple, held_out(spark, job, "quality", "keep")))
