@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on passages that mark toxic
-documents, one on ordinary text.  Every word of a document is a window that
-is compressed with either.  How short it gets with the one and with the other
+There are two zstandard dictionaries: one holds all words that mark toxic
+documents, one is trained on ordinary text.  Every word of a document is a
+window that is compressed with either.  How short it gets with the one and with the other
 was seen more or less often in toxic documents, which weighs it; the heaviest
 windows make the document's score, and a logistic curve fitted on labelled
 documents turns that into a probability.
@@ -25,16 +25,15 @@ from aerolens.llm.tables import stored
 
 #: Bounds on what the model learns from and on its size.
 DOCS_PER_CLASS = 5000
-TOXIC_WORDS = 2000
 ORDINARY_WORDS = 50_000
-TOXIC_BYTES = 1024
 ORDINARY_BYTES = 32_768
 #: A word marks toxic documents if it is in this many of them and its share
 #: there exceeds that in ordinary ones by so many standard errors.
 LEAST_DOCS = 3
 LEAST_ERRORS = 5.0
 HEAVIEST = 3
-LONGEST_WINDOW = 64
+#: Zstandard leaves up to 63 letters as they are; a widened window is shorter.
+LONGEST_WINDOW = 28
 #: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
                       "\uf900-\ufaff\U00020000-\U0003ffff]+")
@@ -83,15 +82,25 @@ def widen(word: bytes) -> bytes:
 
 
 def _compressor(dictionary: bytes, kind: int) -> zstd.ZstdCompressor:
-    """Matches only: letters that no match covers are stored as they are."""
+    """Matches only: letters that no match covers are stored as they are.
+
+    In a dictionary of whole words, the longest match is looked for.
+    """
+    whole = kind == zstd.DICT_TYPE_RAWCONTENT
+    bits = max(12, len(dictionary).bit_length() + 1) if whole else 12
     return zstd.ZstdCompressor(
         dict_data=zstd.ZstdCompressionDict(dictionary, dict_type=kind),
         compression_params=zstd.ZstdCompressionParameters(
-            compression_level=-1, strategy=zstd.STRATEGY_FAST, target_length=1, window_log=10,
-            hash_log=12, min_match=6, format=zstd.FORMAT_ZSTD1_MAGICLESS,
+            compression_level=-1, strategy=zstd.STRATEGY_LAZY2 if whole else zstd.STRATEGY_FAST,
+            target_length=1, window_log=10, hash_log=bits, chain_log=bits, search_log=9, min_match=6, format=zstd.FORMAT_ZSTD1_MAGICLESS,
             write_content_size=False, write_checksum=False, write_dict_id=False))
 
 
+def word_dictionary(words: list[bytes]) -> tuple[bytes, int]:
+    """A dictionary that holds each of these words, and its kind."""
+    return b"".join(map(widen, words)).rjust(8), zstd.DICT_TYPE_RAWCONTENT
+
+
 def train_dictionary(counts: list[tuple[bytes, int]], size: int) -> tuple[bytes, int]:
     """A dictionary for text with these words, and its kind.
 
@@ -99,7 +108,7 @@ def train_dictionary(counts: list[tuple[bytes, int]], size: int) -> tuple[bytes,
     for training, the words themselves are the dictionary.
     """
     if not counts:
-        return b" " * 8, zstd.DICT_TYPE_RAWCONTENT
+        return word_dictionary([])
     words = [widen(w) for w, _ in counts]
     odds = np.array([n for _, n in counts], float)
     draw = np.random.default_rng(7).choice(len(words), (4000, 8), p=odds / odds.sum())
@@ -169,7 +178,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     if learn_from is not None:
         labels = labels.where(learn_from)
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    blank = ToxicityModel(train_dictionary([], 0), train_dictionary([], 0))
+    blank = ToxicityModel(word_dictionary([]), word_dictionary([]))
     if len(sizes) < 2:
         return blank
     share = F.when(F.col("toxic") == 1, docs_per_class / sizes[1]).otherwise(docs_per_class / sizes[0])
@@ -193,10 +202,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     rate = (F.col("t") + F.col("o")) / (n + m)
     errors = (F.col("t") / n - F.col("o") / m) / F.sqrt(rate * (1 - rate) * (1 / n + 1 / m) + 1e-12)
     marking = counts.where((F.col("t") >= LEAST_DOCS) & (errors >= LEAST_ERRORS)).orderBy(
-        errors.desc(), "word").limit(TOXIC_WORDS).collect()
+        errors, "word").collect()
     common = counts.where("o > 0").orderBy(F.desc("o"), "word").limit(ORDINARY_WORDS).collect()
     model = ToxicityModel(
-        train_dictionary([(bytes(r["word"]), r["t"]) for r in marking], TOXIC_BYTES),
+        word_dictionary([bytes(r["word"]) for r in marking]),
         train_dictionary([(bytes(r["word"]), r["o"]) for r in common], ORDINARY_BYTES))
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -267,6 +267,26 @@ def test_windows_cover_the_whole_text():
     assert toxicity.windows("So, a bad day!") == {b"so", b"a", b"bad", b"day"}
 
 
+def test_every_marking_word_is_in_the_dictionary():
+    rng = random.Random(4)
+    words = sorted({bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 12))) for _ in range(3000)})
+    compressor = toxicity._compressor(*toxicity.word_dictionary(words))
+    frame = len(compressor.compress(b""))
+    assert max(len(compressor.compress(toxicity.widen(w))) for w in words) < frame + 10
+
+
+def test_toxic_words_at_the_end_of_text_without_spaces(spark):
+    # Made-up sentences; the marking word is an invented insult.
+    rng = random.Random(6)
+    plain = [chr(0x4e00 + i) for i in range(300)]
+    rows = [(i, "".join(rng.choices(plain, k=60)) + ("龘靐" if i % 3 == 0 else "") + "".join(rng.choices(plain, k=5)),
+             int(i % 3 == 0)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"), learn_from=F.col("doc_id") < 150)
+    got = toxicity.score_toxicity(docs.where("doc_id >= 150"), model).collect()
+    assert {r.doc_id: r.predicted for r in got} == {i: toxic for i, _, toxic in rows[150:]}
+
+
 def test_quality_without_labels(spark):
     job = lambda s, d: jobs.quality_scores(s, d).withColumn("keep", F.col("keep").cast("int"))
     rates = dict(map(tuple, held_out(spark, job, "quality", "keep")))
