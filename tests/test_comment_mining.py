@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from aerolens.operators import learning as ml
 from aerolens.operators import similarity as sim
 from aerolens.plans import comment_mining as cm
 from tests.conftest import data_dir, duck_for
@@ -89,3 +90,15 @@ def test_topics_cover_every_complaint(spark):
     total = topics.agg(F.sum("n_reviews")).first()[0]
     assert total == cm.complaint_rows(spark, d).count()
     assert all(len(r.top_terms) > 0 for r in topics.collect())
+
+
+def test_topics_use_every_word_and_set_wordless_comments_apart(spark):
+    # made-up comments for the test
+    comments = ["seat broken", "seat dirty", "meal cold", "meal late", "!!!", "10 / 10"]
+    model = ml.fit_topics(spark.createDataFrame([(c,) for c in comments], "comment string"), k=2)
+    assert set(model.vocabulary) == {"seat", "broken", "dirty", "meal", "cold", "late"}
+    assert model.lda.getSubsamplingRate() == 1.0
+    rows = {r.topic: r for r in ml.topic_summary(model).collect()}
+    assert set(rows) == {None, 0, 1}
+    assert rows[None].n_reviews == 2 and rows[None].top_terms == []
+    assert rows[0].n_reviews + rows[1].n_reviews == 4
