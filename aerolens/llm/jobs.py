@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolens.llm.decontamination import find_leaks
 from aerolens.llm.identifiers import KINDS, find_identifiers
 from aerolens.llm.language import identify_languages, learn_languages
+from aerolens.llm.jaccard import similar_groups
 from aerolens.llm.licenses import scan_licences
 from aerolens.llm.packing import pack_documents
 from aerolens.llm.quality import learn_quality, score_quality
@@ -29,6 +30,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
                                  shingle_words=3, radius=2)
 
 
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 5-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"), words=5, percent=80)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of training."""
     docs = read_table(spark, data_dir, "documents")
