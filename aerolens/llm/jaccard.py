@@ -14,7 +14,7 @@ is compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,31 +67,49 @@ def _longs(**columns: list | np.ndarray) -> pa.RecordBatch:
                             for name, values in columns.items()})
 
 
-def common_grams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams, in ascending order, and how common each is.
+def measure_sets(docs: DataFrame, words: int) -> DataFrame:
+    """Size and hash of every document's set, and how common n-grams are, in one reading.
 
-    Every document is counted.  N-grams that are rare wherever they are counted
-    are not reported, so the result is small; it decides in what order n-grams
-    are compared, never whether.
+    Rows without a ``gram`` describe a document: ``doc_id``, ``node``,
+    ``size``.  The others give a ``gram`` and, as ``size``, how many sets of
+    one task have it.  Every document is counted, but n-grams that are rare
+    wherever they are counted are not reported.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for _, grams, _ in _sets(batches, words):
-            held.append(grams)
-            size += len(grams)
-            if size >= COUNTED:
-                yield often(held)
-                held, size = [], 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held, size = set(), [], 0
+        for batch in batches:
+            rows = [(grams, node) for _, grams, node in _sets([batch], words, once=False)]
+            columns = _longs(node=[node for _, node in rows], size=[len(grams) for grams, _ in rows])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "node": columns["node"], "size": columns["size"],
+                                   "gram": pa.nulls(len(rows), pa.int64())})
+            for grams, node in rows:
+                if node not in seen:
+                    seen.add(node)
+                    held.append(grams)
+                    size += len(grams)
+                if size >= COUNTED:
+                    yield often(held)
+                    held, size = [], 0
         if held:
             yield often(held)
 
     def often(held: list[np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(held), return_counts=True)
-        return _longs(gram=grams[counts >= REPORTED], n=counts[counts >= REPORTED])
+        columns = _longs(size=counts[counts >= REPORTED], gram=grams[counts >= REPORTED])
+        none = pa.nulls(columns.num_rows, pa.int64())
+        return pa.record_batch({"doc_id": none, "node": none, "size": columns["size"], "gram": columns["gram"]})
+
+    return docs.mapInArrow(run, "doc_id long, node long, size long, gram long")
+
+
+def common_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent n-grams, in ascending order, and how common each is.
 
-    top = docs.select("doc_id", "text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow()
+    They decide in what order n-grams are compared, never whether.
+    """
+    top = counts.groupBy("gram").agg(F.sum("size").alias("n")).orderBy(
+        F.desc("n"), "gram").limit(COMMON_GRAMS).toArrow()
     grams = top["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     return grams[order], top["n"].to_numpy()[order]
@@ -110,16 +128,20 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
-def shared_grams(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``shared``, the number of n-grams that both sets have.
+def compare_fragments(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """``pairs`` with ``shared`` and ``other``: n-grams of both sets, and of only one.
 
     ``segments`` holds the n-grams of each ``node`` in each ``fragment`` of the
-    global order.  Pairs without any in common are left out.
+    global order.  Fragments that it lacks are not counted.
     """
     side = lambda name: segments.select(F.col("node").alias(name), "fragment", F.col("grams").alias(f"of_{name}"))
+    count = lambda n: F.max(n).alias(n)
+    both = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(side("b"), "b").join(side("a"), ["a", "fragment"])
-            .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("n"))
-            .groupBy("a", "b").agg(F.sum("n").alias("shared")))
+            .select(*pairs.columns, "fragment", both.alias("shared"),
+                    (F.size("of_a") + F.size("of_b") - 2 * both).alias("other"))
+            .groupBy(*pairs.columns, "fragment").agg(count("shared"), count("other"))
+            .groupBy(*pairs.columns).agg(F.sum("shared").alias("shared"), F.sum("other").alias("other")))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -135,14 +157,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(len(grams), node) for _, grams, node in _sets([batch], words, once=False)]
-            sizes = _longs(size=[r[0] for r in rows], node=[r[1] for r in rows])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "size": sizes["size"], "node": sizes["node"]})
-
-    sets = stored(docs.mapInArrow(measure, "doc_id long, size long, node long"), "jaccard")
-    common = docs.sparkSession.sparkContext.broadcast(common_grams(docs, words))
+    measured = stored(measure_sets(docs, words), "jaccard")
+    sets = measured.where("gram IS NULL").drop("gram")
+    common = docs.sparkSession.sparkContext.broadcast(common_grams(measured.where("gram IS NOT NULL")))
 
     def first_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, grams, node in _sets(batches, words):
@@ -151,15 +168,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             first = grams[order[:size + 1 + (-percent * size) // 100]]
             yield _longs(gram=first, node=np.full(len(first), node, np.uint64), size=np.full(len(first), size))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, grams, node in _sets(batches, words):
-            rare = (grams >> np.uint64(32)) * np.uint64(FRAGMENTS - 1) >> np.uint64(32)
-            fragment = np.where(_frequency(grams, common.value) > 0, FRAGMENTS - 1, rare)
-            parts = [grams[fragment == i].view(np.int64) for i in range(FRAGMENTS)]
-            rows = [i for i in range(FRAGMENTS) if len(parts[i])]
-            keys = _longs(node=[node] * len(rows), fragment=rows)
-            yield pa.record_batch({"node": keys["node"], "fragment": keys["fragment"],
-                                   "grams": pa.array([parts[i] for i in rows], pa.list_(pa.int64()))})
+    def cut(fragments: range) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, grams, node in _sets(batches, words):
+                rare = (grams >> np.uint64(32)) * np.uint64(FRAGMENTS - 1) >> np.uint64(32)
+                fragment = np.where(_frequency(grams, common.value) > 0, FRAGMENTS - 1, rare)
+                keys = _longs(node=[node] * len(fragments), fragment=fragments)
+                yield pa.record_batch({"node": keys["node"], "fragment": keys["fragment"], "grams": pa.array(
+                    [grams[fragment == i].view(np.int64) for i in fragments], pa.list_(pa.int64()))})
+        return run
+
+    def segments(nodes: DataFrame, fragments: range) -> DataFrame:
+        ids = stored(named.join(nodes.distinct(), "node").select(F.col("id").alias("doc_id")), "jaccard")
+        return stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(
+            cut(fragments), "node long, fragment long, grams array<long>"), "jaccard")
 
     here = Window.partitionBy("gram")
     of = F.struct("node", "size")
@@ -167,26 +189,31 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "gram", of.alias("of"), F.min(of).over(here).alias("first"), F.max(of).over(here).alias("last"))
         .where("first <> last").select("gram", "first", "of").distinct(), "jaccard")
     named = sets.groupBy("node").agg(F.min("doc_id").alias("id"))
-    asked = named.join(meetings.select("of.node").distinct(), "node", "left_semi").select(F.col("id").alias("doc_id"))
-    segments = stored(docs.join(asked, "doc_id", "left_semi").mapInArrow(
-        cut, "node long, fragment long, grams array<long>"), "jaccard")
-    sizes = meetings.select("of.node", "of.size").distinct()
+    heads = segments(meetings.select("of.node"), range(1))
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.distinct(), "jaccard")
-        size = lambda name: sizes.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"))
-        return stored(shared_grams(pairs, segments).join(size("a"), "a").join(size("b"), "b").where(
-            f"100 * shared >= {percent} * (size_a + size_b - shared)").select("a", "b"), "jaccard")
+        """Pairs that are similar enough.
+
+        Most of the others differ too much in the first fragment already.
+        """
+        near = stored(compare_fragments(pairs.distinct(), heads).where(
+            f"{100 + percent} * other <= {100 - percent} * (size_a + size_b)").select(*pairs.columns), "jaccard")
+        whole = segments(near.select(F.explode(F.array("a", "b")).alias("node")), range(FRAGMENTS))
+        return stored(compare_fragments(near, whole).where(f"100 * shared >= {percent} * (shared + other)")
+                      .select("a", "b"), "jaccard")
+
+    def pair(a: str, b: str) -> list[Column]:
+        return [F.col(f"{a}.node").alias("a"), F.col(f"{a}.size").alias("size_a"),
+                F.col(f"{b}.node").alias("b"), F.col(f"{b}.size").alias("size_b")]
 
     with_first = links(meetings.where("of <> first").where(_similar_sizes("first.size", "of.size", percent))
-                       .select(F.col("first.node").alias("a"), F.col("of.node").alias("b")))
+                       .select(*pair("first", "of")))
     groups = stored(connected_components(with_first), "jaccard")
     apart = meetings.where("of <> first").join(groups, F.col("of.node") == F.col("node"), "left").select(
-        "gram", "of.node", "of.size", F.coalesce("component", "of.node").alias("part"))
-    other = apart.select("gram", *(F.col(c).alias(f"{c}_2") for c in ("node", "size", "part")))
-    others = links(apart.join(other, "gram").where("node < node_2 and part <> part_2")
-                   .where(_similar_sizes("size", "size_2", percent)).select(
-                       F.col("node").alias("a"), F.col("node_2").alias("b")))
+        "gram", "of", F.coalesce("component", "of.node").alias("part"))
+    others = links(apart.join(apart.toDF("gram", "other", "other_part"), "gram").where(
+        "of.node < other.node AND part <> other_part").where(_similar_sizes("of.size", "other.size", percent))
+        .select(*pair("of", "other")))
     name = lambda c: named.select(F.col("node").alias(c), F.col("id").alias(f"id_{c}"))
     found = connected_components(with_first.union(others).join(name("a"), "a").join(name("b"), "b")
                                  .select("id_a", "id_b"))

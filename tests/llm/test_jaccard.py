@@ -57,6 +57,14 @@ def test_chains_of_changed_copies_with_a_common_passage(spark):
     assert {r[0]: tuple(r)[1:] for r in jaccard.similar_groups(rows).collect()} == plain_groups(texts)
 
 
+def test_repeated_rows_do_not_count_twice(spark):
+    # Two made-up texts that share half of their n-grams, each in every partition.
+    line = " ".join(f"w{i}" for i in range(60))
+    texts = {1: line + " " + " ".join(f"a{i}" for i in range(25)), 2: line + " " + " ".join(f"b{i}" for i in range(25))}
+    rows = spark.createDataFrame([*texts.items()] * 40, "doc_id long, text string").repartition(8)
+    assert {tuple(r) for r in jaccard.similar_groups(rows).collect()} == {(1, 81, 1), (2, 81, 2)}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 1), (3, " \n", 1), (4, "one two", 1), (4, "one two", 1), (5, "ONE two", 1),
             (None, "one  two", 1), (None, "nobody else", 1), (9, "two one", 1)]
