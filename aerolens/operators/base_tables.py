@@ -16,6 +16,7 @@ straight from :func:`valid_reviews` without re-joining the others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,13 @@ def default_run_time(staged: DataFrame) -> Column:
     return staged.select(F.max("staged_at")).scalar()
 
 
+def run_time_column(staged: DataFrame, run_time: datetime | Column | None = None) -> Column:
+    """``run_time`` as a column; without one, :func:`default_run_time`."""
+    if run_time is None:
+        return default_run_time(staged)
+    return run_time if isinstance(run_time, Column) else F.lit(run_time).cast("timestamp_ntz")
+
+
 def reviewers(valid: DataFrame, run_time: Column,
               carry: Sequence[str] = ()) -> DataFrame:
     """Reviewer table: repaired header, space-trimmed fields, run time.

@@ -131,6 +131,26 @@ def yearly_satisfaction(cohort: DataFrame) -> DataFrame:
                  F.count("rating").alias("n_rated")))
 
 
+LEVELS = ("airline", "review_year", "seat_type", "traveller_type")
+
+
+def satisfaction_levels(cohort: DataFrame, columns: Sequence[str] = LEVELS) -> DataFrame:
+    """Satisfaction for every combination of ``columns``, with all subtotals.
+
+    ``split_by`` names the columns that a row is split by; the others are NULL.
+    A NULL value is a group of its own.  The cohort is counted once at the finest
+    level and the subtotals are added up from there.
+    """
+    finest = cohort.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Good").alias("n_good"),
+        F.count("rating").alias("n_rated"))
+    chosen = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in columns))
+    return (finest.cube(*columns)
+            .agg(chosen.alias("split_by"), *(F.sum(c).alias(c) for c in ("n", "n_good", "n_rated")))
+            .select("split_by", *columns, "n", "n_good", "n_rated",
+                    F.try_divide(F.col("n_good").cast("double"), F.col("n_rated")).alias("good_share")))
+
+
 def category_pivot(cohort: DataFrame, category: str,
                    values: Sequence[tuple[str, str]]) -> DataFrame:
     """Cohort counts by year and status, one column per charted value.

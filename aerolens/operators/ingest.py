@@ -121,7 +121,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The payload must be one JSON object and nothing else: as the only element
     of a list, text after the object makes the list unreadable or longer.  A
-    comment that is not a JSON string is dropped.
+    comment that is not a JSON string is dropped.  The item stands behind a
+    generator of one row: a filter on its fields is then not pushed below it,
+    where it would parse the payload again for every field.
     """
     payload = F.col("payload")
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
@@ -129,9 +131,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     item = F.when(readable, F.from_json(payload, ITEM_SCHEMA))
     kind = F.schema_of_variant(F.try_variant_get(
         F.try_parse_json(F.when(readable, payload)), "$.comment", "variant"))
-    return messages.withColumn("item", item).withColumn("item", F.when(
-        F.col("item").isNotNull(), F.col("item").withField(
-            "comment", F.when(kind == "STRING", F.col("item.comment")))))
+    parsed = messages.select("*", F.explode(F.array(F.struct(
+        item.alias("item"), kind.alias("kind")))).alias("parsed"))
+    found = F.col("parsed.item")
+    return parsed.select(*messages.columns, F.when(found.isNotNull(), found.withField(
+        "comment", F.when(F.col("parsed.kind") == "STRING", found["comment"]))).alias("item"))
 
 
 def message_records(messages: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from aerolens.plans.ingest import (
     crawl_pages,
     write_crawl_outcome,
 )
-from aerolens.plans.loads import build_base_tables, store_base_tables
+from aerolens.plans.loads import build_base_tables, default_buckets, store_base_tables
 from aerolens.plans.reports import store_fact_table
 from aerolens.plans.tables import (
     COMMENTS_SQL_BODY,
@@ -46,8 +46,7 @@ def load_reviews_from_csv(spark: SparkSession, data_dir: str,
     folder = job_dir(spark, "csv_load", data_dir)
     write_staged_csv(staged_reviews(spark, data_dir), f"{folder}/csv")
     staged = load_staged_csv(spark, f"{folder}/csv", f"{folder}/staged")
-    stamp = None if run_time is None else F.lit(run_time).cast("timestamp_ntz")
-    tables = build_base_tables(staged, folder, stamp)
+    tables = build_base_tables(staged, folder, run_time)
     return (tables["reviewers"].select("review_id", "header", "name", "country", "verify", "rating", "processed_at")
             .join(tables["review_dates"].select("review_id", "review_day", "review_month", "review_year"), "review_id")
             .join(tables["trips"], "review_id")
@@ -71,7 +70,9 @@ def crawl_to_keyword_report(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = review_pages(spark, data_dir).select("page_id", "fetched_at")
     crawled = crawl_pages(spark, data_dir, f"{folder}/crawled")
     reviews = ig.dedupe_reviews(crawled.select("*", _page_id()), fetched, carry=("review_value",))
-    tables = store_base_tables(reviews, folder, fetched.select(F.max("fetched_at")).scalar())
+    buckets = default_buckets(spark)
+    tables = store_base_tables(reviews.repartition(buckets, "review_id"), folder,
+                               fetched.select(F.max("fetched_at")).scalar(), buckets)
     facts = store_fact_table(fx.facts_from_tables(*(tables[name] for name in (
         "reviewers", "review_dates", "trips", "comments"))), f"{folder}/review_facts")
     cohort = fx.verified_cohort(facts).select(F.count(F.lit(1))).scalar()

@@ -182,7 +182,6 @@ def report_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     reviewers = reviewers_table(spark, data_dir)
     display = bt.display_headers(reviewers)
     seat_counts = rp.traveller_seat_counts(trips)
-    ends = rp.endpoint_counts(trips)
     return {
         "valid_trips": trips,
         "seat_rank_by_traveller": rp.seat_rank_by_traveller(seat_counts)
@@ -202,7 +201,6 @@ def report_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
                             .orderBy(F.desc("n"), "country"),
         "feedback_counts": rp.feedback_counts(reviewers)
                              .orderBy(F.desc("n"), "feedback"),
-        "endpoint_counts": ends,
     }
 
 
@@ -383,3 +381,16 @@ GROUP BY review_year, status"""
 
 STATUS_SLICE_SQL = ("SELECT * FROM (" + TRAVELLER_PIVOT_SQL
                     + ") WHERE status = 'Not Good'")
+
+# Every choice of the columns, from none to all.
+DATABASE_SATISFACTION_SQL = with_tables(*_FACT_TABLES, COHORT_SQL_BODY) + """
+SELECT concat_ws(',', CASE WHEN grouping(airline) = 0 THEN 'airline' END,
+                 CASE WHEN grouping(review_year) = 0 THEN 'review_year' END,
+                 CASE WHEN grouping(seat_type) = 0 THEN 'seat_type' END,
+                 CASE WHEN grouping(traveller_type) = 0 THEN 'traveller_type' END) AS split_by,
+       airline, review_year, seat_type, traveller_type, count(*) AS n,
+       count(*) FILTER (status = 'Good') AS n_good, count(c.rating) AS n_rated,
+       count(*) FILTER (status = 'Good') / nullif(count(c.rating), 0) AS good_share
+FROM cohort c JOIN (SELECT review_id, airline FROM valid) v ON header_id = review_id
+GROUP BY CUBE (airline, review_year, seat_type, traveller_type)
+HAVING count(*) > 0"""

@@ -15,6 +15,7 @@ from aerolens.plans.ingest import NORMALIZE_MESSAGES_SQL
 from aerolens.sources.tables import table_path
 from aerolens.storage import job_dir
 from aerolens.streaming import jobs as sj
+from aerolens.streaming import surges
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
@@ -64,6 +65,15 @@ def stream_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.kept_page_reviews(spark, out)
 
 
+def complaint_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts where an airline's latest reviews hold clearly more complaints than before."""
+    out, chk = _folders(spark, "complaint_surges", data_dir)
+    stream = table_stream(spark, data_dir, "review_messages",
+                          sj.MESSAGE_SCHEMA)
+    surges.watch_complaints(stream, out, chk)
+    return surges.current_alerts(spark, out)
+
+
 # --- SQL statements of the final results -------------------------------------
 
 # Clean messages, one per (airline key, payload): smallest (partition, offset).
@@ -114,3 +124,28 @@ SELECT keyword,
             ELSE tokens[p - 1] || ' ' || form END AS phrase,
        count(*) AS n
 FROM pos GROUP BY 1, 2"""
+
+
+COMPLAINT_SURGE_ALERTS_SQL = """
+WITH kept AS (""" + STREAM_MESSAGE_INGEST_SQL + """),
+reviews AS (
+  SELECT k.airline, m.msg_time, topic_partition, msg_offset,
+         CASE WHEN k.rating < 5 THEN 1 ELSE 0 END AS bad
+  FROM kept k JOIN review_messages m USING (topic_partition, msg_offset)
+  WHERE k.verify = 'Trip Verified'
+),
+counted AS (
+  SELECT *, row_number() OVER so_far AS place,
+         sum(bad) OVER (so_far ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS latest,
+         sum(bad) OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 10 PRECEDING) AS earlier
+  FROM reviews
+  WINDOW so_far AS (PARTITION BY airline ORDER BY msg_time, topic_partition, msg_offset)
+),
+judged AS (
+  SELECT *, place >= 20 AND 2 * latest * (place - 10) > 30 * earlier AS surge FROM counted
+)
+SELECT topic_partition, msg_offset, airline, msg_time AS alert_time,
+       CAST(latest AS INTEGER) AS n_complaints, earlier / (place - 10) AS earlier_share
+FROM judged
+QUALIFY surge AND NOT coalesce(lag(surge) OVER (
+  PARTITION BY airline ORDER BY msg_time, topic_partition, msg_offset), false)"""

@@ -11,8 +11,12 @@ tables registered as views; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aerolens.functions.text import rating_is_valid
 from aerolens.operators import base_tables as bt
 from aerolens.operators.reports import first_rows
 from aerolens.sources.tables import staged_reviews
@@ -23,12 +27,16 @@ def staged_valid(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return bt.valid_reviews(staged_reviews(spark, data_dir), columns)
 
 
-def reviewers_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviewer table: repaired headers, trimmed fields, stamped with the run time."""
+REVIEWER_INPUT = ("header", "name", "country", "verify", "published_text")
+
+
+def reviewers_table(spark: SparkSession, data_dir: str, run_time: datetime | Column | None = None) -> DataFrame:
+    """Reviewer table: repaired headers, trimmed fields, stamped with ``run_time``.
+
+    Without a run time the latest staging time of the input stands in.
+    """
     staged = staged_reviews(spark, data_dir)
-    valid = bt.valid_reviews(staged, ("header", "name", "country", "verify",
-                                      "published_text"))
-    return bt.reviewers(valid, bt.default_run_time(staged))
+    return bt.reviewers(bt.valid_reviews(staged, REVIEWER_INPUT), bt.run_time_column(staged, run_time))
 
 
 def review_dates_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +70,14 @@ def valid_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_reviewer_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The first ``n`` reviewer rows in review_id order."""
-    return first_rows(reviewers_table(spark, data_dir), n)
+    """The first ``n`` reviewer rows in review_id order.
+
+    The ids are picked first, so copies are removed from those rows only.
+    """
+    staged = staged_reviews(spark, data_dir)
+    ids = first_rows(staged.where(rating_is_valid("rating")).select("review_id").distinct(), n)
+    few = staged.join(F.broadcast(ids), "review_id", "left_semi")
+    return first_rows(bt.reviewers(bt.valid_reviews(few, REVIEWER_INPUT), bt.run_time_column(staged)), n)
 
 
 # Valid, distinct staged reviews with an integer rating.

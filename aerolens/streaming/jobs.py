@@ -66,7 +66,8 @@ def message_key(df: DataFrame) -> DataFrame:
         256))
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
+def write_records(df: DataFrame, path: str) -> None:
+    """Store a batch's records, marked as staged or quarantined."""
     outcome = F.when(F.col("reason").isNull(), F.lit("staged")) \
                .otherwise(F.lit("quarantine"))
     (df.withColumn("outcome", outcome)
@@ -88,14 +89,19 @@ def ingest_messages(messages: DataFrame, out: str, checkpoint: str) -> None:
     """Append each batch's clean records and quarantined messages under ``out``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         recs = ig.message_records(message_key(batch)).drop("payload")
-        _write_batch(recs, f"{out}/batch_id={batch_id}")
+        write_records(recs, f"{out}/batch_id={batch_id}")
 
     run_until_caught_up(messages.writeStream.foreachBatch(write), checkpoint)
 
 
-def kept_message_rows(spark: SparkSession, out: str) -> DataFrame:
-    """The kept copy of each message, with its message time."""
+def kept_message_rows(spark: SparkSession, out: str, airlines: DataFrame | None = None) -> DataFrame:
+    """The kept copy of each message, with its message time.
+
+    ``airlines`` (``msg_key``) limits them to those airlines.
+    """
     recs = spark.read.parquet(out).where(F.col("outcome") == "staged")
+    if airlines is not None:
+        recs = recs.join(airlines, "msg_key", "left_semi")
     best = F.min(F.struct("topic_partition", "msg_offset", "msg_key", "msg_time",
                           "header", "name", "country", "published_text", "rating",
                           "verify", "comment"))
@@ -232,7 +238,7 @@ def extract_page_stream(pages: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         recs = ig.page_records(extract_page_reviews(batch))
         times = batch.select("page_id", "fetched_at")
-        _write_batch(recs.join(times, "page_id"), f"{out}/batch_id={batch_id}")
+        write_records(recs.join(times, "page_id"), f"{out}/batch_id={batch_id}")
 
     run_until_caught_up(pages.writeStream.foreachBatch(write), checkpoint)
 
