@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -36,27 +37,28 @@ def plan_revisits(payloads: DataFrame, least_bytes: int = 1000) -> DataFrame:
     ``payloads`` has ``key``, ``digest`` and ``size``.  Of the records with
     equal payloads of at least ``least_bytes``, the one with the largest key
     keeps the payload; ``refers_to`` of the others names it.  It is null for
-    every record that keeps its own.
+    every record that keeps its own, and for payloads that no named record has.
+    Returns one row per ``key`` and ``digest``, with the ``size`` of all its records.
     """
     kept = payloads.where(F.col("size") >= least_bytes).groupBy("digest").agg(
         F.max("key").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    return payloads.join(kept, "digest", "left").select(
-        "key", "size", F.when((F.col("size") >= least_bytes) & (F.col("kept") != F.col("key")),
-                              F.col("kept")).alias("refers_to"))
+    return payloads.groupBy("key", "digest").agg(F.sum("size").alias("size")).join(kept, "digest", "left").select(
+        "key", "digest", "size", F.when(~F.col("kept").eqNullSafe(F.col("key")), F.col("kept")).alias("refers_to"))
 
 
 def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record(key: int, uri: str | None, refers_to: int | None, payload: bytes, date: str) -> bytes:
+def _record(key: int | None, uri: str | None, refers_to: int | None, payload: bytes, date: str) -> bytes:
     """One WARC record, without its payload if that is kept elsewhere."""
+    name = "null" if key is None else key
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     uri = None if uri is None else re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", uri)
     head = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:record:{key}>",
+        "WARC-Record-ID": f"<urn:record:{name}>",
         "WARC-Date": date,
         "WARC-Target-URI": uri,
         "WARC-Refers-To": None if refers_to is None else f"<urn:record:{refers_to}>",
@@ -99,20 +101,36 @@ def write_archives(records: DataFrame, revisits: DataFrame, folder: str, date: s
 
     ``folder`` is a URI that tasks can write to, such as ``hdfs://``, ``s3://``
     or a shared ``file://`` folder.  ``revisits`` comes from ``plan_revisits``.
-    Keys are distinct and not null.  A null payload is written as an empty one
-    and a null URI is left out.  The same records give the same files, however
-    many tasks write them.  An empty table gives a manifest without files.
+    A null payload is written as an empty one and a null URI is left out.  Every
+    row gives one record, also where a key repeats; rows without a key stand
+    first.  The same records give the same files, however many tasks write them.
+    An empty table gives a manifest without files.
+
+    Payloads are moved once.  The first key of each shard, one number for every
+    ``shard_bytes``, tells a task where a record belongs, and the plan travels
+    beside the records to the same place.
     """
     spark = records.sparkSession
-    shards = in_order(revisits, "key", "size").select(
-        "key", F.floor(F.col("before") / shard_bytes).cast("long").alias("shard"))
+    sizes = revisits.where("key IS NOT NULL").groupBy("key").agg(F.sum("size").alias("size"))
+    starts = in_order(sizes, "key", "size").groupBy(F.floor(F.col("before") / shard_bytes)).agg(
+        F.min("key").alias("key")).toArrow()["key"].to_numpy()
+    starts = np.sort(starts)[1:]
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].fill_null(np.iinfo(np.int64).min).to_numpy()
+            shard = np.searchsorted(starts, keys, side="right").astype(np.int64)
+            yield pa.record_batch([pa.array(shard), *batch.columns], ["shard", *batch.schema.names])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive, number = None, 0
+        archive, number, refers_to = None, 0, None
         for batch in batches:
-            for shard, key, refers_to, uri, payload in zip(*batch.columns, strict=True):
+            for shard, key, _, planned, target, uri, payload in zip(*batch.columns, strict=True):
+                if planned.as_py():
+                    refers_to = target
+                    continue
                 if archive and (archive.shard != shard.as_py() or archive.bytes >= file_bytes):
                     number = number + 1 if archive.shard == shard.as_py() else 0
                     yield archive.commit()
@@ -124,9 +142,15 @@ def write_archives(records: DataFrame, revisits: DataFrame, folder: str, date: s
         if archive:
             yield archive.commit()
 
-    manifest = records.join(revisits.select("key", "refers_to"), "key").join(shards, "key").select(
-        "shard", "key", "refers_to", "uri", "payload").repartition("shard").sortWithinPartitions(
-        "shard", "key").mapInArrow(run, MANIFEST)
+    # A plan row sorts before the records that it is about.
+    digest = F.sha1(F.coalesce("payload", F.lit(b"")))
+    plan = revisits.select("key", "digest", F.lit(True).alias("planned"), "refers_to",
+                           F.lit(None).cast("string").alias("uri"), F.lit(None).cast("binary").alias("payload"))
+    rows = plan.union(records.select("key", digest, F.lit(False), F.lit(None).cast("long"), "uri", "payload"))
+    manifest = (rows.mapInArrow(place, "shard long, key long, digest string, planned boolean, refers_to long, "
+                                       "uri string, payload binary")
+                .repartition("shard").sortWithinPartitions("shard", "key", "digest", F.desc("planned"), "uri")
+                .mapInArrow(run, MANIFEST))
     manifest.write.parquet(f"{folder}/manifest")
 
 
@@ -145,7 +169,7 @@ def read_records(stream: gzip.GzipFile) -> Iterator[tuple]:
     Raises ``ValueError`` where a payload does not have the digest written
     beside it.
     """
-    record = lambda name: int(name[len("<urn:record:"):-1]) if name else None
+    record = lambda name: int(name[len("<urn:record:"):-1]) if name and name != "<urn:record:null>" else None
     while stream.readline():
         head = _header(stream)
         block = stream.read(int(head["content-length"]))
@@ -190,4 +214,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     yield batch(rows)
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInArrow(run, FIELDS)
+    # A stated number keeps Spark from merging the tiny partitions into one task.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(run, FIELDS)
