@@ -141,3 +141,25 @@ def random_surfer_scores(nodes: DataFrame, weights: DataFrame,
             break
     total = x.select(F.sum("x")).scalar()
     return x.select("city", (F.col("x") / total).alias("score"))
+
+
+def fewest_legs(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """The fewest flights from each start to every city it reaches.
+
+    ``starts`` has ``origin``, ``links`` the directed routes ``src`` and
+    ``dst``.  Returns ``origin``, ``city``, ``legs`` and ``via``, the city before the
+    last leg (the first in order if several do; NULL for the start itself).
+
+    Each step flies one leg on from the cities reached last and keeps what is
+    new, so every pair of start and city is handled once.
+    """
+    reached = cut_lineage(starts.select("origin", F.col("origin").alias("city"), F.lit(0).alias("legs"),
+                                        F.lit(None).cast("string").alias("via")).distinct())
+    latest, legs = reached, 0
+    while not latest.isEmpty():
+        legs += 1
+        onward = (latest.select("origin", F.col("city").alias("src")).join(links.select("src", "dst"), "src")
+                  .groupBy("origin", F.col("dst").alias("city")).agg(F.lit(legs).alias("legs"), F.min("src").alias("via")))
+        latest = cut_lineage(onward.join(reached, ["origin", "city"], "left_anti"))
+        reached = reached.union(latest)
+    return reached

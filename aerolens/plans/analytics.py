@@ -13,7 +13,7 @@ from aerolens.operators import sketches as sk
 from aerolens.plans.keywords import complaint_rows
 from aerolens.plans.reports import valid_trip_rows
 from aerolens.plans.tables import staged_valid
-from aerolens.sources.tables import staged_reviews
+from aerolens.sources.tables import airlines, staged_reviews
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,13 @@ def airline_route_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.random_surfer_scores(*gr.route_graph(valid_trip_rows(spark, data_dir)))
+
+
+def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest reviewed flights from every airline's hub to each city that can be reached.
+
+    Follows the directed routes of valid trips; ``via`` is the last stop before the city.
+    """
+    hubs = airlines(spark, data_dir).select(F.col("hub_city").alias("origin"))
+    _, links = gr.route_graph(valid_trip_rows(spark, data_dir))
+    return gr.fewest_legs(hubs, links).withColumnRenamed("origin", "hub_city")

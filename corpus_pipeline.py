@@ -11,6 +11,8 @@ the copies of a row are reduced to one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,23 @@ SEQUENCE_CHARS = 8192
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without a letter.
+    """Name the language of documents that lack one, and drop those in which none can be told.
 
-    The languages are learnt from the documents that name theirs; if none
-    does, all documents stay.
+    The languages are learnt from the documents that name theirs, and a name
+    that is given stays.  If no document names one, all stay as they are.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs
-    unknown = identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(unknown.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = stored(identify_languages(docs, model).select("doc_id", "lang_pred"), "pipeline")
+    unnamed = docs.where("lang IS NULL").select(F.col("doc_id").cast("long")).distinct()
+    news = stored(found.join(unnamed, "doc_id", "left_semi").union(found.where(F.col("lang_pred") == UNKNOWN))
+                  .groupBy(F.col("doc_id").alias("of")).agg(
+                      F.min("lang_pred").alias("named"), F.bool_or(F.col("lang_pred") == UNKNOWN).alias("rejected"))
+                  .where("of IS NOT NULL"), "pipeline")
+    lang = F.coalesce(docs["lang"], news["named"])
+    return docs.join(news, docs["doc_id"] == news["of"], "left").where(~F.coalesce(news["rejected"], F.lit(False))).select(
+        *(lang.alias(c) if c == "lang" else docs[c] for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -91,3 +100,31 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), f"pipeline-{name}")
     return docs
+
+
+#: Why a stage drops a document.
+REASONS = {
+    "language_id": "no language can be told",
+    "simhash_near_dedup": "nearly the same as a document that stays",
+    "benchmark_decontamination": "holds an item of a benchmark",
+}
+
+
+def source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, how many documents each stage drops and why, to find bad sources.
+
+    One row per ``source`` and dropping ``stage``, in which documents of the
+    source were left: ``reason``, ``n_documents`` that reached the stage,
+    ``n_dropped`` of them and their share.  A NULL source is a group of its own.
+    """
+    docs, parts = read_table(spark, data_dir, "documents"), []
+    count = lambda rows, name: rows.groupBy("source").agg(F.count(F.lit(1)).alias(name))
+    for place, (name, stage) in enumerate((s for s in STAGES if s[0] in REASONS), 1):
+        kept = stored(stage(spark, docs, data_dir), f"report-{name}")
+        before, after = count(docs, "n_documents"), count(kept, "n_kept").withColumnRenamed("source", "of")
+        dropped = F.col("n_documents") - F.coalesce("n_kept", F.lit(0))
+        parts.append(before.join(after, F.col("source").eqNullSafe(F.col("of")), "left").select(
+            "source", F.lit(place).alias("place"), F.lit(name).alias("stage"), F.lit(REASONS[name]).alias("reason"),
+            "n_documents", dropped.alias("n_dropped"), (dropped / F.col("n_documents")).alias("dropped_share")))
+        docs = kept
+    return reduce(DataFrame.union, parts)
