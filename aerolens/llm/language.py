@@ -3,7 +3,8 @@
 The model holds how often each known word occurs per language, and the same
 for letter groups of four letters down to one.  A word that the model knows
 is scored by its own log frequencies; an unseen one by letter groups, falling
-back from four letters to one until a group is known.  The language with the largest sum wins.
+back from four letters to one until a group is known.  The language with the
+largest sum wins.
 """
 
 from __future__ import annotations
@@ -104,11 +105,14 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None,
     share = F.create_map(*(x for k, n in sizes.items()
                            for x in (F.lit(k), F.lit(min(1.0, docs_per_language / n)))))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    # Columns are numbered, as a language may have any name.
+    columns = [f"n{i}" for i in range(len(languages))]
+    number = F.create_map(*(F.lit(x) for pair in zip(languages, columns, strict=True) for x in pair))
     words = stored(
-        sample.select("lang", F.explode(F.regexp_extract_all(
+        sample.select(number[F.col("lang")].alias("n"), F.explode(F.regexp_extract_all(
             F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("entry"))
-        .groupBy("entry").pivot("lang", languages).count().na.fill(0), "language")
-    counts = [F.sum(F.col(f"`{k}`")).alias(k) for k in languages]
+        .groupBy("entry").pivot("n", columns).count().na.fill(0), "language")
+    counts = [F.sum(k).alias(k) for k in columns]
     marked = F.concat(F.lit("^"), "entry", F.lit("$"))
     of_size = lambda size: F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1),
                                        lambda i: F.substring(marked, i, F.lit(size)))
@@ -118,9 +122,9 @@ def learn_languages(docs: DataFrame, learn_from: Column | None = None,
     known: list[dict[str, int]] = []
     weights: list[np.ndarray] = []
     for table, most in ((words, KNOWN_WORDS), (pieces, KNOWN_GROUPS)):
-        total = sum(F.col(f"`{k}`") for k in languages)
+        total = sum(F.col(k) for k in columns)
         top = table.where(total > 1).orderBy(total.desc(), "entry").limit(most).toPandas()
-        seen = top[languages].to_numpy(float) + 0.5
+        seen = top[columns].to_numpy(float) + 0.5
         known.append({w: sum(map(len, weights)) + i for i, w in enumerate(top["entry"])})
         weights.append(np.log(seen / np.maximum(seen.sum(axis=0), 1)))
     return LanguageModel(languages, *known, np.concatenate(weights))
