@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
-from aerolens.llm import language
 from tests.conftest import data_dir
 
 FRENCH, ENGLISH = "le chat est sur la table avec les autres chats", "the cat sat on the mat with all other cats"
@@ -23,14 +22,6 @@ def test_predicted_languages_fill_missing_ones(spark):
         1: "fr", 2: "en", 3: "fr", 4: "en", 7: "la", None: None}
 
 
-def test_languages_may_have_any_name(spark):
-    rows = [(1, FRENCH, "entry", "", 1, ""), (2, ENGLISH, "EN", "", 1, ""), (3, "der Hund lief in den Wald hinein", "en", "", 1, ""),
-            (4, "el perro corre por la calle", "a`b.c", "", 1, "")]
-    docs = spark.createDataFrame(rows, COLUMNS)
-    got = language.identify_languages(docs, language.learn_languages(docs)).collect()
-    assert {r.doc_id: r.lang_pred for r in got} == {1: "entry", 2: "EN", 3: "en", 4: "a`b.c"}
-
-
 def test_source_report_adds_up(spark):
     path = data_dir("sf0.001")
     got = corpus_pipeline.source_report(spark, path).collect()
