@@ -4,14 +4,16 @@ E-mail and IP addresses, card and phone numbers have formats that can be
 checked, as have long hexadecimal keys.  These seed entities lead to patterns:
 the word before an entity with the marks that follow it, such as ``token = "``.
 Patterns and the values found behind them form a graph.  A pattern is trusted
-as far as its values are, a value as far as the best pattern that it occurs
-with; both are scored in turn.  Whatever looks like an identifier behind a
-pattern of high confidence is reported as well.
+as far as its values are, a value as far as the best pattern of high confidence
+that it occurs with; both are scored in turn until no further pattern gets there.
+Whatever looks like an identifier behind such a pattern is reported as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolens.llm.fingerprints import let
@@ -34,25 +36,31 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Runs of six or more letters, digits, dashes and underscores with a digit.
 IDENTIFIER = r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 KEY = r"^(?=.*[a-f])[0-9a-f]{32,}$"
-LEFT_CHARS = 40
+#: The last word of a text with the marks that follow it.
+LAST_WORD = r"(?<!\p{L})\p{L}++\P{L}*+$"
 BLOCK = 64
+#: Characters of the parts into which a text is cut before spans are taken out.
+PART = 1024
 SPANS = "array<struct<rank:int,start:int,end:int,kind:string,value:string,left:string>>"
 
-ROUNDS = 3
 #: A trusted pattern stands before so many distinct values of one kind, which
 #: make up this share of all its values.
 LEAST_VALUES = 5
 CONFIDENCE = 0.9
 
 
-def _ends(lengths: Column) -> Column:
-    """Running totals of ``lengths``, summed by blocks so that long lists stay cheap."""
-    total = lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x)
-    sums = F.transform(F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / BLOCK).cast("int")),
-                       lambda b: total(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))))
+def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``step`` applied from 0 on up to each of ``values``, such as a running total.
+
+    ``step`` is associative.  It is applied by blocks, so that long lists stay
+    cheap; ``values`` should be bound by ``let``, as each block reads it again.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0), step)
+    sums = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
+                       lambda b: total(F.slice(values, b * BLOCK + 1, F.lit(BLOCK))))
     before = let(sums, lambda s: F.transform(s, lambda _, b: total(F.slice(s, F.lit(1), b))))
-    return let(before, lambda done: F.transform(lengths, lambda _, i: F.get(done, F.floor(i / BLOCK).cast("int")) + total(
-        F.slice(lengths, i - i % BLOCK + 1, i % BLOCK + 1))))
+    return let(before, lambda done: F.transform(values, lambda _, i: step(
+        F.get(done, F.floor(i / BLOCK).cast("int")), total(F.slice(values, i - i % BLOCK + 1, i % BLOCK + 1)))))
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -63,7 +71,7 @@ def matches(text: Column, pattern: str) -> Column:
         return let(pairs, lambda found: let(
             _ends_of(found), lambda ends: F.transform(found, lambda x, i: F.struct(
                 (F.get(ends, i) - F.char_length(x["value"])).alias("start"), F.get(ends, i).alias("end"),
-                x["value"].alias("value"), F.substring(x["left"], -LEFT_CHARS, LEFT_CHARS).alias("left")))))
+                x["value"].alias("value"), F.regexp_extract(x["left"], LAST_WORD, 0).alias("left")))))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda values: F.when(
         F.size(values) > 0, placed(values)).otherwise(
@@ -71,7 +79,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def _ends_of(found: Column) -> Column:
-    return let(F.transform(found, lambda x: F.char_length(x["left"]) + F.char_length(x["value"])), _ends)
+    return let(F.transform(found, lambda x: F.char_length(x["left"]) + F.char_length(x["value"])),
+               lambda lengths: running(lengths, lambda a, x: a + x))
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -113,17 +122,21 @@ def trusted_patterns(mentions: DataFrame) -> DataFrame:
         F.max("kind").alias("kind")), "identifiers")
     totals = edges.groupBy("pattern").agg(F.count("*").alias("values"))
     seeds = edges.where("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("trust")).distinct()
-    values = seeds
-    for _ in range(ROUNDS):
+    values, reached = seeds, -1
+    while True:
         patterns = stored(
             edges.select("pattern", "value").join(values, "value").groupBy("pattern", "kind").agg(
                 F.sum("trust").alias("trusted")).join(totals, "pattern").where(
                 F.col("trusted") >= LEAST_VALUES).select(
-                "pattern", "kind", F.least(F.lit(1.0), F.col("trusted") / F.col("values")).alias("trust")), "identifiers")
-        reached = edges.where("kind IS NULL").select("pattern", "value").join(patterns, "pattern")
-        values = stored(seeds.union(reached.select("value", "kind", "trust")).groupBy("value", "kind").agg(
+                "pattern", "kind", F.least(F.lit(1.0), F.col("trusted") / F.col("values")).alias("trust")).where(
+                F.col("trust") >= CONFIDENCE), "identifiers")
+        before, reached = reached, patterns.count()
+        if reached in (0, before):
+            break
+        found = edges.where("kind IS NULL").select("pattern", "value").join(patterns, "pattern")
+        values = stored(seeds.union(found.select("value", "kind", "trust")).groupBy("value", "kind").agg(
             F.max("trust").alias("trust")), "identifiers")
-    return patterns.where(F.col("trust") >= CONFIDENCE).groupBy("pattern").agg(
+    return patterns.groupBy("pattern").agg(
         F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust"))
 
 
@@ -144,15 +157,19 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
             F.array().cast(SPANS)).alias("base"),
         F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), IDENTIFIER)).otherwise(none).alias("others")),
         "identifiers")
-    apart = lambda m, b: (m["end"] <= b["start"]) | (m["start"] >= b["end"])
-    loose = F.filter("others", lambda m: F.forall("base", lambda b: apart(m, b)))
-    all_of = F.concat(F.col("base"), F.transform(loose, lambda m: F.struct(
+    all_of = F.concat(F.col("base"), F.transform("others", lambda m: F.struct(
         F.lit(len(KINDS)).alias("rank"), m["start"].alias("start"), m["end"].alias("end"),
         F.when(m["value"].rlike(KEY), "key").alias("kind"), m["value"].alias("value"), m["left"].alias("left"))))
+    # Another identifier counts unless a base entity that begins before its end reaches into it.
+    is_base = F.col("m.rank") < len(KINDS)
+    before = Window.partitionBy("doc_id", "text_key").orderBy(
+        F.when(is_base, F.col("m.start")).otherwise(F.col("m.end"))).rangeBetween(Window.unboundedPreceding, -1)
     mentions = stored(found.where("size(base) + size(others) > 0").select(
         "doc_id", "text_key", F.explode(all_of).alias("m")).select(
         "doc_id", "text_key", "m.rank", "m.start", "m.end", "m.kind", F.xxhash64("m.value").alias("value"),
-        F.lower(F.regexp_replace(F.regexp_extract("m.left", r"(\p{L}+[^\p{L}]*)$", 1), r"[\s0-9]+", " ")).alias("pattern")),
+        F.lower(F.regexp_replace("m.left", r"[\s0-9]+", " ")).alias("pattern"),
+        F.max(F.when(is_base, F.col("m.end"))).over(before).alias("taken")).where(
+        (F.col("rank") < len(KINDS)) | F.col("taken").isNull() | (F.col("taken") <= F.col("start"))).drop("taken"),
         "identifiers")
     patterns = stored(trusted_patterns(mentions.select("pattern", "value", "kind")), "identifiers")
     span = lambda kind: F.struct("rank", "start", "end", kind.alias("kind"))
@@ -172,16 +189,25 @@ def redact(text: Column, spans: Column) -> Column:
 
     Spans that overlap are replaced together, under the name of the first.
     """
-    order = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(seen: Column, s: Column) -> Column:
-        start, end = s["start"], s["end"]
-        between = F.substring(text, seen["at"] + 1, start - seen["at"])
-        return F.struct(F.greatest(seen["at"], end).alias("at"), F.when(start >= seen["at"], F.concat(
-            seen["parts"], F.array(between, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))).otherwise(
-            seen["parts"]).alias("parts"))
-
-    cut = let(F.aggregate(order, begin, step), lambda seen: F.concat(
-        F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    order = F.sort_array(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / PART).cast("int")
+        held = F.slice(parts, first + 1, F.floor(end / PART).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * PART + 1, end - start)
+
+    def cut(parts: Column, found: Column, reach: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            at = F.when(i > 0, F.get(reach, i - 1)).otherwise(0)
+            return F.when(s["start"] >= at, F.concat(
+                between(parts, at, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+        rest = between(parts, F.element_at(reach, -1), F.char_length(text))
+        return F.concat(F.array_join(F.transform(found, piece), ""), rest)
+
+    reach = lambda found: let(F.transform(found, lambda s: s["end"]),
+                              lambda ends: running(ends, lambda a, x: F.greatest(a, x)))
+    clean = let(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PART}}}"), F.lit(0)), lambda parts: let(
+        order, lambda found: let(reach(found), lambda ends: cut(parts, found, ends))))
+    return F.when(F.size(spans) > 0, clean).otherwise(text)

@@ -59,10 +59,12 @@ def pack_documents(docs: DataFrame, capacity: int, group: int = GROUP) -> DataFr
     same.  Returns one row per piece: ``doc_id``, ``start`` and ``length`` of
     the piece in its document, ``sequence_id`` and ``offset`` in the sequence.
     A null or zero length gives one empty piece; repeated rows are packed
-    apart if they have a cluster.  Groups are dealt by a hash of the row, so
-    their size does not depend on any source or cluster.
+    apart if they have a cluster.  Groups hold about ``group`` pieces each and
+    are dealt by a hash of the piece, so their size does not depend on any
+    source, cluster or very long document.
     """
-    groups = max(1, -(-docs.count() // group))
+    n_pieces = docs.agg(F.sum(F.greatest(F.lit(1), F.ceil(F.coalesce("length", F.lit(0)) / capacity)))).first()[0]
+    groups = max(1, -(-(n_pieces or 0) // group))
     columns = ["doc_id", "start", "length", "source", "cluster"]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("length"), F.lit(0)).cast("long").alias("length"),
                        F.col("source").cast("string"), F.col("cluster").cast("string"))
