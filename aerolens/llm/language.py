@@ -10,6 +10,7 @@ largest sum wins.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -19,28 +20,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolens.llm.tables import stored
-
 UNKNOWN = "und"
 LONGEST_GROUP = 4
-#: Bounds on what the model learns from and on its size.
+#: Bound on what the model learns from; it keeps all that it finds there.
 DOCS_PER_LANGUAGE = 1000
-KNOWN_WORDS = 50_000
-KNOWN_GROUPS = 100_000
-#: Scored words that a task remembers.
+#: Counted or scored words that a task remembers.
 MEMORY = 1 << 18
+#: Added to each count, so that a word missing in a language is not impossible there.
+UNSEEN = 0.5
 WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language, and the line that a word or a letter
-    group has in them."""
+    """Log frequencies per language of words and letter groups.
+
+    ``words`` and ``groups`` number their entries.  Entry ``i`` was seen in the
+    languages ``places[starts[i]:starts[i + 1]]``, and ``gains`` holds how far
+    that lifts its log frequency there above that of an entry never seen, which
+    is in ``bases`` (words first, then groups).
+    """
 
     languages: list[str]
     words: dict[str, int]
     groups: dict[str, int]
-    weights: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    gains: np.ndarray
+    bases: np.ndarray
 
     def lines(self, word: str) -> tuple[int, ...]:
         """Lines that score ``word``: its own, or those of the longest known
@@ -70,7 +77,12 @@ class LanguageModel:
             lines = list(map(seen.__getitem__, words))
             sizes = np.fromiter(map(len, lines), np.int64, len(lines))
             flat = np.fromiter(chain.from_iterable(lines), np.int64, sizes.sum())
-            total = np.repeat(1 / np.maximum(sizes, 1), sizes) @ self.weights[flat]
+            share = np.repeat(1 / np.maximum(sizes, 1), sizes)
+            whole = share[flat < len(self.words)].sum()
+            first, seen_in = self.starts[flat], self.starts[flat + 1] - self.starts[flat]
+            at = np.arange(seen_in.sum()) + np.repeat(first - np.cumsum(seen_in) + seen_in, seen_in)
+            total = np.bincount(self.places[at], self.gains[at] * np.repeat(share, seen_in), len(self.languages))
+            total += whole * self.bases[0] + (share.sum() - whole) * self.bases[1]
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             yield self.languages[best], float(odds[best] / odds.sum())
@@ -87,47 +99,71 @@ class _Seen(dict):
         return lines
 
 
+def letter_groups(word: str) -> Iterator[str]:
+    """All groups of one to four neighbouring letters, with marks at the word's ends."""
+    marked = f"^{word}$"
+    return (marked[i:i + size] for size in range(1, LONGEST_GROUP + 1) for i in range(len(marked) - size + 1))
+
+
+def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of words and letter groups by language, in parts of bounded size."""
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, found in words.items():
+            groups: Counter[str] = Counter()
+            for word, n in found.items():
+                for group in letter_groups(word):
+                    groups[group] += n
+            for whole, part in ((True, found), (False, groups)):
+                yield pa.record_batch({
+                    "lang": pa.array([lang] * len(part), pa.string()), "whole": pa.array([whole] * len(part)),
+                    "entry": pa.array(list(part), pa.string()), "n": pa.array(list(part.values()), pa.int64())})
+        words.clear()
+
+    words: dict[str, Counter[str]] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
+            words.setdefault(lang, Counter()).update(WORD.findall(text.as_py().lower()))
+            if sum(map(len, words.values())) > MEMORY:
+                yield from counted()
+    yield from counted()
+
+
 def learn_languages(docs: DataFrame, learn_from: Column | None = None,
                     docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Count words and letter groups per ``lang`` in a sample of ``docs``.
 
     Learns from rows with a text and a language for which ``learn_from``
-    holds, about ``docs_per_language`` of each language, chosen by a hash of
-    the text.  Keeps the most frequent words and groups.
+    holds: at most about ``docs_per_language`` different texts of each
+    language, chosen by a hash of the text.  Keeps every word and group of
+    theirs, so a large language crowds out nothing of a small one.
     """
     rows = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     if learn_from is not None:
         rows = rows.where(learn_from)
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
-        return LanguageModel([], {}, {}, np.empty((0, 0)))
     languages = sorted(sizes)
+    if not languages:
+        return LanguageModel([], {}, {}, *(np.empty(0),) * 4)
     share = F.create_map(*(x for k, n in sizes.items()
                            for x in (F.lit(k), F.lit(min(1.0, docs_per_language / n)))))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    # Columns are numbered, as a language may have any name.
-    columns = [f"n{i}" for i in range(len(languages))]
-    number = F.create_map(*(F.lit(x) for pair in zip(languages, columns, strict=True) for x in pair))
-    words = stored(
-        sample.select(number[F.col("lang")].alias("n"), F.explode(F.regexp_extract_all(
-            F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("entry"))
-        .groupBy("entry").pivot("n", columns).count().na.fill(0), "language")
-    counts = [F.sum(k).alias(k) for k in columns]
-    marked = F.concat(F.lit("^"), "entry", F.lit("$"))
-    of_size = lambda size: F.transform(F.sequence(F.lit(1), F.length(marked) - size + 1),
-                                       lambda i: F.substring(marked, i, F.lit(size)))
-    groups = [of_size(size) for size in range(1, LONGEST_GROUP + 1)]
-    pieces = words.where("length(entry) >= 2").withColumn(
-        "entry", F.explode(F.concat(*groups))).groupBy("entry").agg(*counts)
-    known: list[dict[str, int]] = []
-    weights: list[np.ndarray] = []
-    for table, most in ((words, KNOWN_WORDS), (pieces, KNOWN_GROUPS)):
-        total = sum(F.col(k) for k in columns)
-        top = table.where(total > 1).orderBy(total.desc(), "entry").limit(most).toPandas()
-        seen = top[columns].to_numpy(float) + 0.5
-        known.append({w: sum(map(len, weights)) + i for i, w in enumerate(top["entry"])})
-        weights.append(np.log(seen / np.maximum(seen.sum(axis=0), 1)))
-    return LanguageModel(languages, *known, np.concatenate(weights))
+    seen = (sample.select("lang", "text").distinct()
+            .mapInArrow(_count_entries, "lang string, whole boolean, entry string, n long")
+            .groupBy("whole", "entry", "lang").agg(F.sum("n").alias("n"))
+            .toArrow().to_pandas().sort_values(["whole", "entry", "lang"], ascending=[False, True, True]))
+    new = (seen["entry"].ne(seen["entry"].shift()) | seen["whole"].ne(seen["whole"].shift())).to_numpy(bool)
+    entries, whole = seen["entry"].to_numpy()[new], seen["whole"].to_numpy(bool)
+    places, n = np.searchsorted(languages, seen["lang"].to_numpy(str)), seen["n"].to_numpy(float)
+    n_words = int((new & whole).sum())
+    bases = []
+    for kind, size in ((whole, n_words), (~whole, len(entries) - n_words)):
+        total = np.bincount(places[kind], n[kind], len(languages)) + UNSEEN * size
+        bases.append(np.log(UNSEEN / np.maximum(total, 1)))
+    return LanguageModel(
+        languages, {w: i for i, w in enumerate(entries[:n_words])},
+        {g: i for i, g in enumerate(entries[n_words:], n_words)},
+        np.append(np.flatnonzero(new), len(seen)), places, np.log1p(n / UNSEEN), np.array(bases))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
