@@ -15,9 +15,10 @@ candidate with probability 1 - (1 - 0.8**5)**20 > 0.999.
 Shingles come from exploding each comment's word list once; hashing and the
 MinHash minima are ordinary generated-code expressions and aggregates on data
 already partitioned by review.  The per-review signatures are stored once in
-the checkpoint folder and reused by the later joins.  Candidate pairs are
-found with a join on (band, bucket) and verified with a join on the text
-keys; no group is collected into one task.
+the checkpoint folder and reused by the later joins.  Candidate pairs are the
+pairs within each (band, bucket) and are verified with a join on the text
+keys.  Large buckets and texts with many copies are cut into blocks, so that
+their pairs are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from aerolens.storage import cut_lineage
 
 SHINGLE_WORDS = 5
+#: Members of a group that one task pairs with each other or with another block.
+BLOCK_MEMBERS = 1000
 
 
 def words(comment: Column) -> Column:
@@ -86,6 +89,31 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.when(union > 0, inter / union).otherwise(F.lit(1.0))
 
 
+def pairs_within(rows: DataFrame, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """All pairs ``a < b`` of members of the same group.
+
+    ``rows`` has the columns ``key`` and ``member``, each row once.  A group is
+    cut into blocks of about ``block`` members by a hash, and every two blocks
+    meet under a key of their own.  A member is thus sent out once per block of
+    its group, and no key joins more than two blocks.  Groups of one member
+    are left out before anything is paired.
+    """
+    sizes = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+             .select("key", F.ceil(F.col("n") / block).alias("blocks")))
+    placed = rows.join(sizes, "key").withColumn(
+        "own", F.pmod(F.xxhash64("member"), F.col("blocks")))
+    sent = placed.select("key", "member", "own", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    sent = sent.select("key", "member", "own", F.least("own", "other").alias("low"),
+                       F.greatest("own", "other").alias("high"))
+    a, b = sent.alias("a"), sent.alias("b")
+    same_blocks = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("key", "low", "high")]
+    # Two members of one block meet only where that block is paired with itself.
+    once = (F.col("a.own") != F.col("b.own")) | (F.col("a.low") == F.col("a.high"))
+    return a.join(b, [*same_blocks, F.col("a.member") < F.col("b.member"), once]).select(
+        F.col("a.key").alias("key"), F.col("a.member").alias("a"), F.col("b.member").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
                     rows: int = 5) -> DataFrame:
     """Pairs ``(review_id_a < review_id_b)`` with Jaccard >= ``threshold``.
@@ -100,16 +128,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
     signed = keyed.groupBy("text_key").agg(F.first("sh").alias("sh"),
                                            F.first("sig").alias("sig"))
     texts = signed.select("text_key", "sh")
-    buckets = signed.select("text_key",
-                            F.explode(band_keys(F.col("sig"), bands, rows)).alias("k"))
-    buckets = buckets.select("text_key", "k.band", "k.bucket")
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band"))
-                         & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.text_key") < F.col("b.text_key")))
-                  .select(F.col("a.text_key").alias("ka"),
-                          F.col("b.text_key").alias("kb"))
-                  .distinct())
+    buckets = signed.select(
+        F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"), F.col("text_key").alias("member"))
+    candidates = pairs_within(buckets).select(F.col("a").alias("ka"), F.col("b").alias("kb")).distinct()
     sets = texts.select("text_key", "sh")
     scored = (candidates
               .join(sets.select(F.col("text_key").alias("ka"), F.col("sh").alias("sa")), "ka")
@@ -124,10 +145,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
               .select(F.least("ra", "rb").alias("review_id_a"),
                       F.greatest("ra", "rb").alias("review_id_b"),
                       "similarity"))
-    m1, m2 = members.alias("m1"), members.alias("m2")
-    within = (m1.join(m2, (F.col("m1.text_key") == F.col("m2.text_key"))
-                      & (F.col("m1.review_id") < F.col("m2.review_id")))
-              .select(F.col("m1.review_id").alias("review_id_a"),
-                      F.col("m2.review_id").alias("review_id_b"),
-                      F.lit(1.0).alias("similarity")))
+    within = pairs_within(members.toDF("key", "member")).select(
+        F.col("a").alias("review_id_a"), F.col("b").alias("review_id_b"),
+        F.lit(1.0).alias("similarity"))
     return across.unionByName(within)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolens.operators import ingest as ig
 from aerolens.sources.html_pages import extract_page_reviews
 from aerolens.sources.tables import review_messages, review_pages
-from aerolens.storage import output_dir
+from aerolens.storage import job_dir
 
 STAGED = "staged"
 QUARANTINE = "quarantine"
@@ -51,11 +51,11 @@ def crawl_pages(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
 
 
 def crawl_pages_to_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crawl_pages(spark, data_dir, output_dir(spark, "crawled_reviews"))
+    return crawl_pages(spark, data_dir, job_dir(spark, "crawled_reviews", data_dir))
 
 
 def dedupe_recrawled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = output_dir(spark, "crawled_reviews_dedupe")
+    path = job_dir(spark, "crawled_reviews_dedupe", data_dir)
     staged = crawl_pages(spark, data_dir, path)
     with_page = staged.withColumn(
         "page_id", F.shiftright(F.col("review_id"), ig.PAGE_ID_SHIFT))
@@ -70,7 +70,7 @@ MESSAGE_RECORD_COLUMNS = ("topic_partition", "msg_offset", "header", "name",
 
 def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean message records; unreadable or incomplete ones are quarantined."""
-    path = output_dir(spark, "normalized_messages")
+    path = job_dir(spark, "normalized_messages", data_dir)
     records = ig.message_records(review_messages(spark, data_dir))
     write_crawl_outcome(records, path)
     return (spark.read.parquet(path).where(F.col("outcome") == STAGED)

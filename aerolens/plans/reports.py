@@ -24,7 +24,7 @@ from aerolens.plans.tables import (
     staged_valid,
     with_tables,
 )
-from aerolens.storage import output_dir
+from aerolens.storage import job_dir
 from aerolens.storage import table_name as qualified_table
 
 
@@ -120,7 +120,7 @@ def store_fact_table(facts: DataFrame, path: str,
 def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store (partitioned by year) and return the review fact table."""
     return store_fact_table(fact_rows(spark, data_dir),
-                            output_dir(spark, "review_facts"))
+                            job_dir(spark, "review_facts", data_dir))
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

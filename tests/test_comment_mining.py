@@ -67,6 +67,14 @@ def test_shingles_of_short_and_spaced_comments(spark):
     assert got[3] == [""]
 
 
+def test_large_groups_are_paired_in_blocks(spark):
+    groups = {"hot": range(60), "pair": (7, 3), "single": (5,)}
+    rows = spark.createDataFrame([(k, m) for k, ms in groups.items() for m in ms], "key string, member long")
+    got = [tuple(r) for r in sim.pairs_within(rows, block=8).collect()]
+    want = [(k, *sorted(p)) for k, ms in groups.items() for p in combinations(ms, 2)]
+    assert sorted(got) == sorted(want)
+
+
 def test_classifier_held_out_accuracy(spark):
     d = data_dir("sf0.01")
     out = cm.comment_status_classifier(spark, d)
@@ -96,9 +104,17 @@ def test_topics_use_every_word_and_set_wordless_comments_apart(spark):
     # made-up comments for the test
     comments = ["seat broken", "seat dirty", "meal cold", "meal late", "!!!", "10 / 10"]
     model = ml.fit_topics(spark.createDataFrame([(c,) for c in comments], "comment string"), k=2)
-    assert set(model.vocabulary) == {"seat", "broken", "dirty", "meal", "cold", "late"}
+    assert set(model.words) == {"seat", "broken", "dirty", "meal", "cold", "late"}
     assert model.lda.getSubsamplingRate() == 1.0
     rows = {r.topic: r for r in ml.topic_summary(model).collect()}
     assert set(rows) == {None, 0, 1}
     assert rows[None].n_reviews == 2 and rows[None].top_terms == []
     assert rows[0].n_reviews + rows[1].n_reviews == 4
+    assert all(set(rows[t].top_terms) == {"seat", "broken", "dirty", "meal", "cold", "late"} for t in (0, 1))
+
+
+def test_topic_models_do_not_grow_with_the_words(spark):
+    rows = [(f"seat {' '.join(chr(97 + i // 26 % 26) + chr(97 + i % 26) + x for x in 'abc')}",) for i in range(200)]
+    model = ml.fit_topics(spark.createDataFrame(rows, "comment string"), k=2, max_iter=2, places=16)
+    assert model.lda.vocabSize() == len(model.words) == 16
+    assert all("seat" in r.top_terms for r in ml.topic_summary(model).collect())
