@@ -45,13 +45,20 @@ def word_contrast(reviews: DataFrame, totals: Column, threshold: int = 5) -> Dat
 
 
 def review_terms(keywords: Sequence[str]) -> Column:
-    """The terms that hold for a review with its trip and comment columns."""
-    tokens = comment_tokens("comment")
+    """The terms that hold for a review with its trip and comment columns.
+
+    The comment is split into tokens once, not again for every keyword: they are
+    bound to the variable of a function over a list of one.
+    """
     term = lambda factor, level: F.struct(F.lit(factor).alias("factor"), level.alias("level"))
     named = [term(c, F.col(c)) for c in ("airline", "seat_type", "traveller_type")]
-    said = [term("keyword", F.when(F.arrays_overlap(tokens, F.array(F.lit(k), F.lit(k + "s"))), F.lit(k)))
-            for k in keywords]
-    return F.filter(F.array(*named, *said), lambda t: t["level"].isNotNull()).cast(TERMS)
+
+    def held(tokens: Column) -> Column:
+        said = [term("keyword", F.when(F.arrays_overlap(tokens, F.array(F.lit(k), F.lit(k + "s"))), F.lit(k)))
+                for k in keywords]
+        return F.filter(F.array(*named, *said), lambda t: t["level"].isNotNull())
+
+    return F.transform(F.array(comment_tokens("comment")), held)[0].cast(TERMS)
 
 
 def rating_effects(reviews: DataFrame) -> DataFrame:

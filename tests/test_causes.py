@@ -45,3 +45,14 @@ def test_effects_minimise_the_stated_sum(spark):
 
 def test_no_reviews_have_no_effects(spark):
     assert cs.rating_effects(spark.createDataFrame([], f"rating int, terms {cs.TERMS}")).count() == 0
+
+
+def test_comments_are_split_into_tokens_once(spark):
+    # Made-up reviews; the plan holds one expression that deletes punctuation, not one a keyword.
+    rows = spark.createDataFrame(
+        [("a", "Economy", None, "Cold food, rude staff"), ("a", None, None, None)],
+        "airline string, seat_type string, traveller_type string, comment string")
+    terms = rows.select(cs.review_terms(("food", "seat", "staff")).alias("terms"))
+    assert [[tuple(t) for t in r.terms] for r in terms.collect()] == [
+        [("airline", "a"), ("seat_type", "Economy"), ("keyword", "food"), ("keyword", "staff")], [("airline", "a")]]
+    assert terms._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
