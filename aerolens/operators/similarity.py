@@ -1,9 +1,9 @@
 """Near-duplicate comments by MinHash locality-sensitive hashing.
 
 Each comment becomes the set of its lower-cased 5-word shingles (a comment of
-fewer than five words is one shingle of all its words).  Exact copies of a
-shingle set are collapsed first, so the hashing work and the candidate search
-run once per distinct text.  A MinHash signature of ``bands * rows`` values
+fewer than five words is one shingle of all its words).  Comments of the same
+words are collapsed first, so the hashing work and the candidate search run
+once per distinct text.  A MinHash signature of ``bands * rows`` values
 is cut into bands; two texts whose signatures agree on a whole band become a
 candidate pair.  Every candidate's true Jaccard similarity is then computed
 from the shingle sets, and only pairs at or above the threshold are kept, so
@@ -14,19 +14,19 @@ candidate with probability 1 - (1 - 0.8**5)**20 > 0.999.
 
 Shingles come from exploding each comment's word list once; hashing and the
 MinHash minima are ordinary generated-code expressions and aggregates on data
-already partitioned by review.  The per-review signatures are stored once in
-the checkpoint folder and reused by the later joins.  Candidate pairs are the
-pairs within each (band, bucket) and are verified with a join on the text
-keys.  Large buckets and texts with many copies are cut into blocks, so that
-their pairs are spread over many tasks.
+already partitioned by text.  A comment's shingles take several times the room
+of its words, so only words are moved between tasks and stored, and the sets of
+candidates are built where the two texts meet.  Candidate pairs are the
+pairs within each (band, bucket).  Large buckets and texts with many copies are
+cut into blocks, so that their pairs are spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolens.storage import cut_lineage
+from aerolens.storage import stored
 
 SHINGLE_WORDS = 5
 #: Members of a group that one task pairs with each other or with another block.
@@ -58,35 +58,41 @@ def shingle_rows(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return rows.where(keep).select("review_id", shingle.alias("shingle"))
 
 
+def shingle_set(text: Column, size: int = SHINGLE_WORDS) -> Column:
+    """The distinct shingles of a text, as :func:`shingle_rows` makes them."""
+    def cut(ws: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(ws) - size + 1, F.lit(1)))
+        return F.when(F.size(ws) < size, F.array(F.array_join(ws, " "))).otherwise(
+            F.transform(starts, lambda i: F.array_join(F.slice(ws, i, size), " ")))
+    return F.array_distinct(F.transform(F.array(words(text)), cut)[0])
+
+
 def signatures(shingles: DataFrame, n_hashes: int) -> DataFrame:
-    """Per review: its shingle set and ``n_hashes`` MinHash values.
+    """``n_hashes`` MinHash values per review, as the array ``sig``.
 
     Each shingle is hashed once; the ``i``-th MinHash is the minimum of
     ``xxhash64(i, h)`` over the shingle hashes ``h``.  The per-review
     aggregation runs on data already partitioned by ``review_id``.
     """
-    hashed = shingles.select("review_id", "shingle",
-                             F.xxhash64("shingle").alias("h"))
+    hashed = shingles.select("review_id", F.xxhash64("shingle").alias("h"))
     mins = [F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}")
             for i in range(n_hashes)]
-    agg = hashed.groupBy("review_id").agg(
-        F.array_sort(F.collect_set("shingle")).alias("sh"), *mins)
-    return agg.select("review_id", "sh",
-                      F.array(*[F.col(f"m{i}") for i in range(n_hashes)]).alias("sig"))
+    return hashed.groupBy("review_id").agg(*mins).select(
+        "review_id", F.array(*[F.col(f"m{i}") for i in range(n_hashes)]).alias("sig"))
 
 
 def band_keys(signature: Column, bands: int, rows: int) -> Column:
-    """One ``struct<band, bucket>`` per band of a signature."""
-    return F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(F.slice(signature, b * rows + 1, rows)).alias("bucket"))
-        for b in range(bands)])
+    """One hash per band of a signature, of the band's number and values."""
+    return F.array(*[F.xxhash64(F.lit(b), F.slice(signature, b * rows + 1, rows))
+                     for b in range(bands)])
 
 
 def jaccard(a: Column, b: Column) -> Column:
-    inter = F.size(F.array_intersect(a, b)).cast("double")
-    union = F.size(F.array_union(a, b)).cast("double")
-    return F.when(union > 0, inter / union).otherwise(F.lit(1.0))
+    """Similarity of two sets, neither of them empty."""
+    def of(sets: Column) -> Column:
+        both = F.size(F.array_intersect(sets[0], sets[1]))
+        return both / (F.size(sets[0]) + F.size(sets[1]) - both)
+    return F.transform(F.array(F.array(a, b)), of)[0]
 
 
 def pairs_within(rows: DataFrame, block: int = BLOCK_MEMBERS) -> DataFrame:
@@ -98,9 +104,9 @@ def pairs_within(rows: DataFrame, block: int = BLOCK_MEMBERS) -> DataFrame:
     its group, and no key joins more than two blocks.  Groups of one member
     are left out before anything is paired.
     """
-    sizes = (rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("key", F.ceil(F.col("n") / block).alias("blocks")))
-    placed = rows.join(sizes, "key").withColumn(
+    size = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    placed = stored(rows.withColumn("n", size).where("n > 1").select(
+        "key", "member", F.ceil(F.col("n") / block).alias("blocks")), "similar").withColumn(
         "own", F.pmod(F.xxhash64("member"), F.col("blocks")))
     sent = placed.select("key", "member", "own", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
@@ -120,32 +126,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, bands: int = 20,
 
     ``docs`` holds one row per ``review_id`` with its ``comment``.
     """
-    signed_docs = signatures(shingle_rows(docs), bands * rows)
-    keyed = cut_lineage(signed_docs.select(
-        "review_id", "sh", "sig",
-        F.sha2(F.array_join("sh", "\u0001"), 256).alias("text_key")))
-    members = keyed.select("text_key", "review_id")
-    signed = keyed.groupBy("text_key").agg(F.first("sh").alias("sh"),
-                                           F.first("sig").alias("sig"))
-    texts = signed.select("text_key", "sh")
+    text = F.array_join(words(F.col("comment")), " ")
+    members = stored(
+        docs.select("review_id", text.alias("text")).where("text IS NOT NULL").repartition("text")
+        .withColumn("id", F.min("review_id").over(Window.partitionBy("text"))), "similar")
+    texts = members.where("review_id = id").select("id", "text")
+    signed = signatures(shingle_rows(texts.toDF("review_id", "comment").repartition("review_id")), bands * rows)
     buckets = signed.select(
-        F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"), F.col("text_key").alias("member"))
-    candidates = pairs_within(buckets).select(F.col("a").alias("ka"), F.col("b").alias("kb")).distinct()
-    sets = texts.select("text_key", "sh")
-    scored = (candidates
-              .join(sets.select(F.col("text_key").alias("ka"), F.col("sh").alias("sa")), "ka")
-              .join(sets.select(F.col("text_key").alias("kb"), F.col("sh").alias("sb")), "kb")
-              .select("ka", "kb", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
-              .where(F.col("similarity") >= threshold))
-    across = (scored
-              .join(members.select(F.col("text_key").alias("ka"),
-                                   F.col("review_id").alias("ra")), "ka")
-              .join(members.select(F.col("text_key").alias("kb"),
-                                   F.col("review_id").alias("rb")), "kb")
+        F.explode(band_keys(F.col("sig"), bands, rows)).alias("key"), F.col("review_id").alias("member"))
+    candidates = pairs_within(buckets).select("a", "b").distinct()
+    scored = stored(candidates.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                    .select("a", "b", jaccard(shingle_set(F.col("text_a")), shingle_set(F.col("text_b")))
+                            .alias("similarity")), "similar").where(F.col("similarity") >= threshold)
+    copies = members.select("id", "review_id")
+    across = (scored.join(copies.toDF("a", "ra"), "a").join(copies.toDF("b", "rb"), "b")
               .select(F.least("ra", "rb").alias("review_id_a"),
                       F.greatest("ra", "rb").alias("review_id_b"),
                       "similarity"))
-    within = pairs_within(members.toDF("key", "member")).select(
+    within = pairs_within(copies.toDF("key", "member")).select(
         F.col("a").alias("review_id_a"), F.col("b").alias("review_id_b"),
         F.lit(1.0).alias("similarity"))
     return across.unionByName(within)

@@ -67,6 +67,15 @@ def test_shingles_of_short_and_spaced_comments(spark):
     assert got[3] == [""]
 
 
+def test_signatures_travel_without_shingles(spark):
+    # Made-up comments: the sets are built from the words where two texts meet.
+    df = spark.createDataFrame([(1, "Too  short"), (2, "a b c d e a b c d e F"), (3, ""), (4, " a b c d e")],
+                               "review_id long, comment string")
+    assert sim.signatures(sim.shingle_rows(df), 3).columns == ["review_id", "sig"]
+    rows = df.select("comment", sim.shingle_set(F.col("comment")).alias("found")).collect()
+    assert all(sorted(r.found) == sorted(_shingles(r.comment)) for r in rows)
+
+
 def test_large_groups_are_paired_in_blocks(spark):
     groups = {"hot": range(60), "pair": (7, 3), "single": (5,)}
     rows = spark.createDataFrame([(k, m) for k, ms in groups.items() for m in ms], "key string, member long")
