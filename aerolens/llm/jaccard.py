@@ -10,6 +10,10 @@ very common one are spread over as many tasks as there are fragments.
 Groups are found without listing all their pairs.  Where documents meet, each is
 first compared with one of them only.  Whatever has not become one group by then
 is compared in full.
+
+Every set also has a sketch of a few bytes.  The bits in which two sketches differ
+are never more than the n-grams that only one of the sets has, so most pairs that
+are not similar enough are ruled out where they meet, before they become rows.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ FRAGMENTS = 8
 COMMON_GRAMS = 1 << 20
 #: N-grams that a task counts at a time, and how often one must occur among them to be reported.
 COUNTED, REPORTED = 1 << 22, 3
+#: Longs in the sketch of a set.
+SKETCH = 8
 
 
 def gram_set(text: str | None, words: int) -> np.ndarray:
@@ -49,6 +55,12 @@ def gram_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(grams)
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """``SKETCH`` longs; a bit is set if an odd number of the n-grams fall on it."""
+    odd = np.bincount((grams & np.uint64(64 * SKETCH - 1)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch], words: int, once: bool = True) -> Iterator[tuple]:
     """``doc_id``, set and a hash that stands for the set; equal sets ``once`` per task."""
     seen: set[int] = set()
@@ -128,6 +140,12 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
+def _similar_sketches(a: str, size_a: str, b: str, size_b: str, percent: int) -> Column:
+    """False only for sets whose sketches show that they are not similar enough."""
+    differ = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH))
+    return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({size_a} + {size_b})")
+
+
 def compare_fragments(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """``pairs`` with ``shared`` and ``other``: n-grams of both sets, and of only one.
 
@@ -178,9 +196,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                     [grams[fragment == i].view(np.int64) for i in fragments], pa.list_(pa.int64()))})
         return run
 
-    def segments(nodes: DataFrame, fragments: range) -> DataFrame:
+    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, grams, node in _sets(batches, words):
+            yield pa.record_batch({"node": _longs(node=[node])["node"],
+                                   "sketch": pa.array([sketch(grams)], pa.list_(pa.int64()))})
+
+    def texts(nodes: DataFrame) -> DataFrame:
         ids = stored(named.join(nodes.distinct(), "node").select(F.col("id").alias("doc_id")), "jaccard")
-        return stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(
+        return docs.join(ids, "doc_id", "left_semi")
+
+    def segments(nodes: DataFrame, fragments: range) -> DataFrame:
+        return stored(texts(nodes).mapInArrow(
             cut(fragments), "node long, fragment long, grams array<long>"), "jaccard")
 
     here = Window.partitionBy("gram")
@@ -189,15 +215,23 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "gram", of.alias("of"), F.min(of).over(here).alias("first"), F.max(of).over(here).alias("last"))
         .where("first <> last").select("gram", "first", "of").distinct(), "jaccard")
     named = sets.groupBy("node").agg(F.min("doc_id").alias("id"))
-    heads = segments(meetings.select("of.node"), range(1))
+    sketches = stored(texts(meetings.select("of.node")).mapInArrow(
+        sketched, "node long, sketch array<long>").dropDuplicates(["node"]), "jaccard")
+    sketch_of = lambda node: sketches.select(F.col("node").alias(node), F.col("sketch").alias(f"sketch_{node}"))
 
     def links(pairs: DataFrame) -> DataFrame:
         """Pairs that are similar enough.
 
-        Most of the others differ too much in the first fragment already.
+        Most of the others differ too much in their sketches or, if the sets are
+        large, in the first fragment already.
         """
-        near = stored(compare_fragments(pairs.distinct(), heads).where(
-            f"{100 + percent} * other <= {100 - percent} * (size_a + size_b)").select(*pairs.columns), "jaccard")
+        likely = stored(pairs.distinct().join(sketch_of("a"), "a").join(sketch_of("b"), "b").where(
+            _similar_sketches("sketch_a", "size_a", "sketch_b", "size_b", percent)).select(*pairs.columns), "jaccard")
+        large = likely.where(f"size_a + size_b > {128 * SKETCH}")
+        heads = segments(large.select(F.explode(F.array("a", "b")).alias("node")), range(1))
+        near = stored(compare_fragments(large, heads).where(
+            f"{100 + percent} * other <= {100 - percent} * (size_a + size_b)").select(*pairs.columns).union(
+            likely.where(f"size_a + size_b <= {128 * SKETCH}")), "jaccard")
         whole = segments(near.select(F.explode(F.array("a", "b")).alias("node")), range(FRAGMENTS))
         return stored(compare_fragments(near, whole).where(f"100 * shared >= {percent} * (shared + other)")
                       .select("a", "b"), "jaccard")
@@ -211,8 +245,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = stored(connected_components(with_first), "jaccard")
     apart = meetings.where("of <> first").join(groups, F.col("of.node") == F.col("node"), "left").select(
         "gram", "of", F.coalesce("component", "of.node").alias("part"))
-    others = links(apart.join(apart.toDF("gram", "other", "other_part"), "gram").where(
+    apart = stored(apart.select("*", F.min("part").over(here).alias("low"), F.max("part").over(here).alias("high"))
+                   .where("low <> high").select("gram", "of", "part")
+                   .join(sketches, F.col("of.node") == F.col("node")).select("gram", "of", "part", "sketch"), "jaccard")
+    others = links(apart.join(apart.toDF("gram", "other", "other_part", "other_sketch"), "gram").where(
         "of.node < other.node AND part <> other_part").where(_similar_sizes("of.size", "other.size", percent))
+        .where(_similar_sketches("sketch", "of.size", "other_sketch", "other.size", percent))
         .select(*pair("of", "other")))
     name = lambda c: named.select(F.col("node").alias(c), F.col("id").alias(f"id_{c}"))
     found = connected_components(with_first.union(others).join(name("a"), "a").join(name("b"), "b")

@@ -74,3 +74,21 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, got), key=key) == sorted(
         [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4), (5, 1, 4), (None, 1, 4), (None, 1, None), (9, 1, 9)], key=key)
     assert jaccard.similar_groups(spark.createDataFrame([], columns)).count() == 0
+
+
+def test_related_texts_are_ruled_out_where_they_meet(spark, monkeypatch):
+    # Made-up words: all texts share a passage, and no two are similar enough.
+    # Groups do not depend on the order of n-grams; in this one, shared ones come early and the texts meet.
+    passage = " ".join(f"w{i}" for i in range(70))
+    texts = {i: passage + " " + " ".join(f"t{i}x{k}" for k in range(30)) for i in range(1, 61)}
+    compared, compare = [], jaccard.compare_fragments
+
+    def counted(pairs, segments):
+        compared.append(pairs.count())
+        return compare(pairs, segments)
+
+    monkeypatch.setattr(jaccard, "compare_fragments", counted)
+    monkeypatch.setattr(jaccard, "_frequency", lambda grams, common: -(grams % 2).astype("int64"))
+    rows = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
+    assert {r[0]: tuple(r)[1:] for r in jaccard.similar_groups(rows).collect()} == plain_groups(texts)
+    assert sum(compared) < len(texts)
