@@ -7,11 +7,12 @@ n-grams that two documents share are counted in each fragment on its own and the
 counts summed per pair, so no task needs whole documents, and those that meet a
 very common one are spread over as many tasks as there are fragments.
 
-Groups are found without listing all their pairs.  Where documents meet, each is
-first compared with one of them only.  Whatever has not become one group by then
-is compared in full.
+Groups are found without listing all their pairs.  Documents that meet at several
+n-grams, always the same ones, meet once.  Where documents meet, each is first
+compared with one of them only, another one each time.  Whatever has not become one
+group by then is compared in full.
 
-Every set also has a sketch of a few bytes.  The bits in which two sketches differ
+Every set also has a short sketch.  The bits in which two sketches differ
 are never more than the n-grams that only one of the sets has, so most pairs that
 are not similar enough are ruled out where they meet, before they become rows.
 """
@@ -33,8 +34,9 @@ FRAGMENTS = 8
 COMMON_GRAMS = 1 << 20
 #: N-grams that a task counts at a time, and how often one must occur among them to be reported.
 COUNTED, REPORTED = 1 << 22, 3
-#: Longs in the sketch of a set.
-SKETCH = 8
+#: Longs in the sketch of a set, and in the shorter one that is compared where sets meet.
+SKETCH, SHORT = 32, 8
+SKETCHES = pa.list_(pa.int64())
 
 
 def gram_set(text: str | None, words: int) -> np.ndarray:
@@ -80,10 +82,10 @@ def _longs(**columns: list | np.ndarray) -> pa.RecordBatch:
 
 
 def measure_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Size and hash of every document's set, and how common n-grams are, in one reading.
+    """Size, hash and sketch of every document's set, and how common n-grams are, in one reading.
 
     Rows without a ``gram`` describe a document: ``doc_id``, ``node``,
-    ``size``.  The others give a ``gram`` and, as ``size``, how many sets of
+    ``size``, ``sketch``.  The others give a ``gram`` and, as ``size``, how many sets of
     one task have it.  Every document is counted, but n-grams that are rare
     wherever they are counted are not reported.
     """
@@ -94,7 +96,8 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
             rows = [(grams, node) for _, grams, node in _sets([batch], words, once=False)]
             columns = _longs(node=[node for _, node in rows], size=[len(grams) for grams, _ in rows])
             yield pa.record_batch({"doc_id": batch["doc_id"], "node": columns["node"], "size": columns["size"],
-                                   "gram": pa.nulls(len(rows), pa.int64())})
+                                   "gram": pa.nulls(len(rows), pa.int64()),
+                                   "sketch": pa.array([sketch(grams) for grams, _ in rows], SKETCHES)})
             for grams, node in rows:
                 if node not in seen:
                     seen.add(node)
@@ -110,9 +113,10 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
         grams, counts = np.unique(np.concatenate(held), return_counts=True)
         columns = _longs(size=counts[counts >= REPORTED], gram=grams[counts >= REPORTED])
         none = pa.nulls(columns.num_rows, pa.int64())
-        return pa.record_batch({"doc_id": none, "node": none, "size": columns["size"], "gram": columns["gram"]})
+        return pa.record_batch({"doc_id": none, "node": none, "size": columns["size"], "gram": columns["gram"],
+                                "sketch": pa.array([[]] * columns.num_rows, SKETCHES)})
 
-    return docs.mapInArrow(run, "doc_id long, node long, size long, gram long")
+    return docs.mapInArrow(run, "doc_id long, node long, size long, gram long, sketch array<long>")
 
 
 def common_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -140,12 +144,33 @@ def _similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
-def _similar_sketches(a: str, size_a: str, b: str, size_b: str, percent: int) -> Column:
+def _shortened(sketch: str) -> Column:
+    """A sketch folded to ``SHORT`` longs; its bits are still odd or even counts."""
+    return F.array(*(F.expr(" ^ ".join(f"{sketch}[{k}]" for k in range(i, SKETCH, SHORT))) for i in range(SHORT)))
+
+
+def _similar_sketches(a: str, size_a: str, b: str, size_b: str, percent: int, longs: int = SKETCH) -> Column:
     """False only for sets whose sketches show that they are not similar enough."""
-    differ = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH))
+    differ = " + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(longs))
     return F.expr(f"{100 + percent} * ({differ}) <= {100 - percent} * ({size_a} + {size_b})")
 
 
+def meeting_places(first_grams: DataFrame) -> DataFrame:
+    """Where sets meet: ``place`` and ``of``, each set once in a place.
+
+    ``first_grams`` has ``gram``, ``node`` and ``size``.  N-grams at which the same
+    sets meet are one place, so near copies do not meet again at each n-gram.
+    Should different sets ever get the same place, they only meet more others.
+    """
+    here = Window.partitionBy("gram")
+    of = F.struct("node", "size")
+    return (first_grams.select(of.alias("of"), F.min("node").over(here).alias("low"),
+                               F.max("node").over(here).alias("high"),
+                               F.sum(F.shiftright("node", 32)).over(here).alias("total"))
+            .where("low <> high").select(F.xxhash64("low", "high", "total").alias("place"), "of")
+            .repartition("place").distinct())
+
+
 def compare_fragments(pairs: DataFrame, segments: DataFrame) -> DataFrame:
     """``pairs`` with ``shared`` and ``other``: n-grams of both sets, and of only one.
 
@@ -196,11 +221,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                     [grams[fragment == i].view(np.int64) for i in fragments], pa.list_(pa.int64()))})
         return run
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, grams, node in _sets(batches, words):
-            yield pa.record_batch({"node": _longs(node=[node])["node"],
-                                   "sketch": pa.array([sketch(grams)], pa.list_(pa.int64()))})
-
     def texts(nodes: DataFrame) -> DataFrame:
         ids = stored(named.join(nodes.distinct(), "node").select(F.col("id").alias("doc_id")), "jaccard")
         return docs.join(ids, "doc_id", "left_semi")
@@ -209,14 +229,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         return stored(texts(nodes).mapInArrow(
             cut(fragments), "node long, fragment long, grams array<long>"), "jaccard")
 
-    here = Window.partitionBy("gram")
-    of = F.struct("node", "size")
-    meetings = stored(docs.mapInArrow(first_grams, "gram long, node long, size long").select(
-        "gram", of.alias("of"), F.min(of).over(here).alias("first"), F.max(of).over(here).alias("last"))
-        .where("first <> last").select("gram", "first", "of").distinct(), "jaccard")
+    here = Window.partitionBy("place")
+    meetings = meeting_places(docs.mapInArrow(first_grams, "gram long, node long, size long"))
+    meetings = stored(meetings.select(
+        "place", "of", F.min_by("of", F.xxhash64("of.node", "place")).over(here).alias("first")), "jaccard")
     named = sets.groupBy("node").agg(F.min("doc_id").alias("id"))
-    sketches = stored(texts(meetings.select("of.node")).mapInArrow(
-        sketched, "node long, sketch array<long>").dropDuplicates(["node"]), "jaccard")
+    sketches = stored(sets.select("node", "sketch").join(meetings.select("of.node").distinct(), "node", "left_semi")
+                      .dropDuplicates(["node"]), "jaccard")
     sketch_of = lambda node: sketches.select(F.col("node").alias(node), F.col("sketch").alias(f"sketch_{node}"))
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -244,13 +263,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
                        .select(*pair("first", "of")))
     groups = stored(connected_components(with_first), "jaccard")
     apart = meetings.where("of <> first").join(groups, F.col("of.node") == F.col("node"), "left").select(
-        "gram", "of", F.coalesce("component", "of.node").alias("part"))
+        "place", "of", F.coalesce("component", "of.node").alias("part"))
     apart = stored(apart.select("*", F.min("part").over(here).alias("low"), F.max("part").over(here).alias("high"))
-                   .where("low <> high").select("gram", "of", "part")
-                   .join(sketches, F.col("of.node") == F.col("node")).select("gram", "of", "part", "sketch"), "jaccard")
-    others = links(apart.join(apart.toDF("gram", "other", "other_part", "other_sketch"), "gram").where(
+                   .where("low <> high").select("place", "of", "part")
+                   .join(sketches, F.col("of.node") == F.col("node")).select(
+                       "place", "of", "part", _shortened("sketch").alias("short")), "jaccard")
+    others = links(apart.join(apart.toDF("place", "other", "other_part", "other_short"), "place").where(
         "of.node < other.node AND part <> other_part").where(_similar_sizes("of.size", "other.size", percent))
-        .where(_similar_sketches("sketch", "of.size", "other_sketch", "other.size", percent))
+        .where(_similar_sketches("short", "of.size", "other_short", "other.size", percent, SHORT))
         .select(*pair("of", "other")))
     name = lambda c: named.select(F.col("node").alias(c), F.col("id").alias(f"id_{c}"))
     found = connected_components(with_first.union(others).join(name("a"), "a").join(name("b"), "b")

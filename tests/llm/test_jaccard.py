@@ -92,3 +92,14 @@ def test_related_texts_are_ruled_out_where_they_meet(spark, monkeypatch):
     rows = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(3)
     assert {r[0]: tuple(r)[1:] for r in jaccard.similar_groups(rows).collect()} == plain_groups(texts)
     assert sum(compared) < len(texts)
+
+
+def test_near_copies_meet_once_and_not_at_every_shared_gram(spark):
+    # Sets 1 and 2 share 50 n-grams, all three share 30 others, and each has some of its own.
+    grams = {1: [*range(80), 100], 2: [*range(80), 200], 3: [*range(50, 80), 300]}
+    rows = [(gram, node << 32, len(of)) for node, of in grams.items() for gram in of]
+    first = spark.createDataFrame(rows + rows[:81], "gram long, node long, size long").repartition(4)
+    met = {}
+    for r in jaccard.meeting_places(first).collect():
+        met.setdefault(r.place, []).append(r.of.node >> 32)
+    assert sorted(map(sorted, met.values())) == [[1, 2], [1, 2, 3]]
